@@ -208,3 +208,45 @@ def ip_range_hits(access: DataFrame, ranges: DataFrame, validate: bool = True) -
             F.coalesce("traffic", F.lit(0)).cast("bigint").alias("traffic"),
         )
     )
+
+
+# The lookups restated in portable SQL (DuckDB dialect) for cross-checking.
+def _sql_parts():
+    from accesslens.operators.parse import IP_CITY_SQL, IPV4_NUMBER_SQL, PARSED_LINES_SQL
+
+    return IP_CITY_SQL, IPV4_NUMBER_SQL, PARSED_LINES_SQL
+
+
+_IP_CITY, _IPV4_NUMBER, _PARSED_LINES = _sql_parts()
+
+ENRICHED_HISTORY_SQL = (
+    "SELECT url, cms_type, cms_id, traffic, ip, city, time, day FROM ("
+    + _IP_CITY.replace("{source}", "(SELECT * EXCLUDE (city) FROM access_history)")
+    + ")"
+)
+
+RANGE_PROBLEMS_SQL = """
+SELECT 'null_bound' AS problem, ip_start, ip_end, city, NULL::BIGINT AS other_start, NULL::BIGINT AS other_end
+FROM ip_ranges WHERE ip_start IS NULL OR ip_end IS NULL
+UNION ALL
+SELECT 'reversed', ip_start, ip_end, city, NULL, NULL FROM ip_ranges WHERE ip_start > ip_end
+UNION ALL
+SELECT 'overlap', a.ip_start, a.ip_end, a.city, b.ip_start, b.ip_end
+FROM (SELECT *, row_number() OVER () AS rid FROM ip_ranges WHERE ip_start <= ip_end) a
+JOIN (SELECT *, row_number() OVER () AS rid FROM ip_ranges WHERE ip_start <= ip_end) b
+  ON a.ip_start <= b.ip_end AND b.ip_start <= a.ip_end
+ AND (a.ip_start, a.ip_end, a.city, a.rid) < (b.ip_start, b.ip_end, b.city, b.rid)
+"""
+
+RANGE_HITS_SQL = f"""
+WITH hits AS (
+  SELECT r.ip_start, count(*) AS requests, count(DISTINCT p.ip) AS distinct_ips,
+         CAST(sum(p.traffic) AS BIGINT) AS traffic
+  FROM (SELECT *, {_IPV4_NUMBER} AS _ipn FROM ({_PARSED_LINES})) p
+  JOIN ip_ranges r ON p._ipn BETWEEN r.ip_start AND r.ip_end
+  GROUP BY r.ip_start
+)
+SELECT r.ip_start, r.ip_end, r.city, coalesce(h.requests, 0) AS requests,
+       coalesce(h.distinct_ips, 0) AS distinct_ips, CAST(coalesce(h.traffic, 0) AS BIGINT) AS traffic
+FROM ip_ranges r LEFT JOIN hits h USING (ip_start)
+"""

@@ -189,19 +189,20 @@ SELECT file_name, line_no, arrived, value, n_fields, time, url, traffic_text, ip
 FROM keyed
 """
 
-# IPv4 text to address number, then the city of the range holding it.
-IP_CITY_SQL = r"""
+# IPv4 text to its address number (null for anything but a dotted quad).
+IPV4_NUMBER_SQL = r"""
+CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
+      AND list_max(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT))) <= 255
+     THEN CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216
+        + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+        + CAST(string_split(ip, '.')[3] AS BIGINT) * 256
+        + CAST(string_split(ip, '.')[4] AS BIGINT) END
+"""
+
+# Rows of ``{source}`` with the city of the range holding their address.
+IP_CITY_SQL = f"""
 SELECT l.* EXCLUDE (_ipn), coalesce(r.city, 'unknown') AS city
-FROM (
-  SELECT *,
-         CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}')
-              AND list_max(list_transform(string_split(ip, '.'), lambda x: CAST(x AS BIGINT))) <= 255
-              THEN CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216
-                 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
-                 + CAST(string_split(ip, '.')[3] AS BIGINT) * 256
-                 + CAST(string_split(ip, '.')[4] AS BIGINT) END AS _ipn
-  FROM {source}
-) l
+FROM (SELECT *, {IPV4_NUMBER_SQL} AS _ipn FROM {{source}}) l
 LEFT JOIN ip_ranges r ON l._ipn BETWEEN r.ip_start AND r.ip_end
 """
 

@@ -149,3 +149,56 @@ def report_rows(views: DataFrame | None, traffic: DataFrame | None, city: DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*REPORT_COLUMNS)
+
+
+# The reports restated in portable SQL (DuckDB dialect) for cross-checking.
+# ``{day}`` stands for the report day and is substituted before use.
+def _parsed_sql():
+    from accesslens.operators.parse import PARSED_LINES_SQL
+
+    return PARSED_LINES_SQL
+
+
+DAY_SLICE_SQL = f"SELECT url, cms_type, cms_id, traffic, ip, city, time, day FROM ({_parsed_sql()}) WHERE day = '{{day}}'"
+DAY_VIDEO_SLICE_SQL = f"SELECT * FROM ({DAY_SLICE_SQL}) WHERE cms_type = 'video'"
+VIDEO_VIEWS_SQL = f"SELECT day, cms_id, count(*) AS times FROM ({DAY_VIDEO_SLICE_SQL}) GROUP BY day, cms_id"
+VIDEO_TRAFFIC_SQL = (
+    f"SELECT day, cms_id, CAST(sum(traffic) AS BIGINT) AS traffics FROM ({DAY_VIDEO_SLICE_SQL}) GROUP BY day, cms_id"
+)
+CITY_VIEWS_SQL = (
+    f"SELECT day, city, cms_id, count(*) AS times FROM ({DAY_VIDEO_SLICE_SQL}) GROUP BY day, city, cms_id"
+)
+CITY_RANK_SQL = f"""
+SELECT day, city, cms_id, times,
+       CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+FROM ({CITY_VIEWS_SQL})
+"""
+CITY_TOP_VIDEOS_SQL = f"SELECT day, cms_id, city, times, times_rank FROM ({CITY_RANK_SQL}) WHERE times_rank <= 3"
+CITY_TOP_CONTENT_SQL = f"""
+SELECT day, cms_id, city, times, times_rank FROM (
+  SELECT day, city, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+  FROM (SELECT day, city, cms_id, count(*) AS times FROM ({DAY_SLICE_SQL}) GROUP BY day, city, cms_id)
+) WHERE times_rank <= 3
+"""
+CITY_TOP_ALL_DAYS_SQL = f"""
+SELECT day, cms_id, city, times, times_rank FROM (
+  SELECT day, city, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day, city ORDER BY times DESC, cms_id) AS INTEGER) AS times_rank
+  FROM (SELECT day, city, cms_id, count(*) AS times FROM ({_parsed_sql()})
+        WHERE cms_type = 'video' GROUP BY day, city, cms_id)
+) WHERE times_rank <= 3
+"""
+CITY_TOP_BY_TYPE_SQL = f"""
+SELECT day, cms_type, city, cms_id, times, times_rank FROM (
+  SELECT day, cms_type, city, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY day, cms_type, city ORDER BY times DESC, cms_id) AS INTEGER)
+           AS times_rank
+  FROM (SELECT day, cms_type, city, cms_id, count(*) AS times FROM ({_parsed_sql()})
+        WHERE cms_type <> '' GROUP BY day, cms_type, city, cms_id)
+) WHERE times_rank <= 3
+"""
+VIDEOS_BY_VIEWS_SQL = f"SELECT * FROM ({VIDEO_VIEWS_SQL}) ORDER BY times DESC, cms_id"
+VIDEOS_BY_VIEWS_ASCENDING_SQL = f"SELECT * FROM ({VIDEO_VIEWS_SQL}) ORDER BY times, cms_id"
+VIDEOS_BY_TRAFFIC_SQL = f"SELECT * FROM ({VIDEO_TRAFFIC_SQL}) ORDER BY traffics DESC, cms_id"
+CITY_VIEWS_ASCENDING_SQL = f"SELECT * FROM ({CITY_VIEWS_SQL}) ORDER BY times, city, cms_id"
