@@ -22,7 +22,7 @@ from accesslens.config import UNKNOWN_CITY
 from accesslens.functions import ipv4_number
 
 # Largest exploded range table that is broadcast to every task (rows).
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 # Candidate block widths, in address bits, narrowest first.
 BLOCK_BITS = (8, 12, 16, 20, 24)
 # Block width used to find overlapping ranges.
@@ -33,6 +33,29 @@ class InvalidRangesError(ValueError):
     """The IP range table has null bounds, reversed or overlapping ranges."""
 
 
+def _ordered_pieces(ranges: DataFrame) -> DataFrame:
+    """Well-formed ranges clipped to each block they touch (``lo``..``hi``),
+    numbered within the block in order, with ``reach``: the furthest end of
+    the pieces before them in that block."""
+    well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end")).withColumn(
+        "rid", F.monotonically_increasing_id()
+    )
+    block = F.explode(
+        F.sequence(F.shiftright("ip_start", _CHECK_BITS), F.shiftright("ip_end", _CHECK_BITS))
+    )
+    pieces = well_formed.select("rid", "ip_start", "ip_end", "city", block.alias("block")).select(
+        "*",
+        F.greatest(F.col("ip_start"), F.shiftleft("block", _CHECK_BITS)).alias("lo"),
+        F.least(F.col("ip_end"), F.shiftleft("block", _CHECK_BITS) + ((1 << _CHECK_BITS) - 1)).alias("hi"),
+    )
+    in_block = Window.partitionBy("block").orderBy("lo", "ip_start", "ip_end", "city", "rid")
+    return pieces.select(
+        "*",
+        F.row_number().over(in_block).alias("pos"),
+        F.max("hi").over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("reach"),
+    )
+
+
 def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     """One row per problem of the range table; empty when it is valid.
 
@@ -51,23 +74,7 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
         F.lit("reversed").alias("problem"), "ip_start", "ip_end", "city", *null_cols
     )
 
-    well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end")).withColumn(
-        "rid", F.monotonically_increasing_id()
-    )
-    block = F.explode(
-        F.sequence(F.shiftright("ip_start", _CHECK_BITS), F.shiftright("ip_end", _CHECK_BITS))
-    )
-    pieces = well_formed.select("rid", "ip_start", "ip_end", "city", block.alias("block")).select(
-        "*",
-        F.greatest(F.col("ip_start"), F.shiftleft("block", _CHECK_BITS)).alias("lo"),
-        F.least(F.col("ip_end"), F.shiftleft("block", _CHECK_BITS) + ((1 << _CHECK_BITS) - 1)).alias("hi"),
-    )
-    in_block = Window.partitionBy("block").orderBy("lo", "ip_start", "ip_end", "city", "rid")
-    ordered = pieces.select(
-        "*",
-        F.row_number().over(in_block).alias("pos"),
-        F.max("hi").over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("reach"),
-    )
+    ordered = _ordered_pieces(ranges)
     late = ordered.where(F.col("lo") <= F.col("reach")).alias("b")
     earlier = ordered.alias("a")
     pairs = late.join(
@@ -90,9 +97,28 @@ def validate_ip_ranges(ranges: DataFrame) -> DataFrame:
     return nulls.unionByName(reversed_).unionByName(overlaps)
 
 
+def _problem_rows(ranges: DataFrame) -> DataFrame:
+    """Problems of the range table without listing overlap pairs: a range
+    that starts before the furthest end seen in its block is enough."""
+    nulls = ranges.where(F.col("ip_start").isNull() | F.col("ip_end").isNull()).select(
+        F.lit("null_bound").alias("problem"), "ip_start", "ip_end", "city"
+    )
+    reversed_ = ranges.where(F.col("ip_start") > F.col("ip_end")).select(
+        F.lit("reversed").alias("problem"), "ip_start", "ip_end", "city"
+    )
+    return nulls.unionByName(reversed_).unionByName(
+        _ordered_pieces(ranges).where(F.col("lo") <= F.col("reach")).select(
+            F.lit("overlap").alias("problem"), "ip_start", "ip_end", "city"
+        )
+    )
+
+
 def assert_valid_ranges(ranges: DataFrame, show: int = 5) -> None:
     """Raise :class:`InvalidRangesError` when the range table has any problem."""
-    problems = validate_ip_ranges(ranges).take(show)
+    _raise_if_problems(_problem_rows(ranges).take(show))
+
+
+def _raise_if_problems(problems) -> None:
     if problems:
         listed = "; ".join(str(p.asDict()) for p in problems)
         raise InvalidRangesError(f"IP range table is not usable: {listed}")
@@ -108,29 +134,39 @@ class RangeIndex:
     broadcast: bool
 
 
-def build_range_index(ranges: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> RangeIndex:
-    """Measure the exploded size for each candidate block width in one pass
-    and pick the narrowest that fits the broadcast budget."""
-    sizes = ranges.where(F.col("ip_start") <= F.col("ip_end")).agg(
+def build_range_index(
+    ranges: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, validate: bool = True, show: int = 5
+) -> RangeIndex:
+    """Measure the exploded size for each candidate block width and pick the
+    narrowest that fits the broadcast budget. With ``validate`` the same
+    single job also looks for problems and raises if it finds any."""
+    well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end"))
+    sizes = well_formed.agg(
         *[
             F.coalesce(
                 F.sum(F.shiftright("ip_end", b) - F.shiftright("ip_start", b) + 1), F.lit(0)
             ).alias(f"b{b}")
             for b in BLOCK_BITS
         ]
-    ).first()
-    bits, rows = BLOCK_BITS[-1], sizes[f"b{BLOCK_BITS[-1]}"]
+    ).withColumn("problem", F.lit(None).cast("string"))
+    if validate:
+        rows = sizes.unionByName(_problem_rows(ranges).limit(show), allowMissingColumns=True).collect()
+        _raise_if_problems([r for r in rows if r["problem"] is not None])
+        measured = next(r for r in rows if r["problem"] is None)
+    else:
+        measured = sizes.first()
+    bits, count = BLOCK_BITS[-1], measured[f"b{BLOCK_BITS[-1]}"]
     for b in BLOCK_BITS:
-        if sizes[f"b{b}"] <= row_limit:
-            bits, rows = b, sizes[f"b{b}"]
+        if measured[f"b{b}"] <= row_limit:
+            bits, count = b, measured[f"b{b}"]
             break
-    blocks = ranges.where(F.col("ip_start") <= F.col("ip_end")).select(
+    blocks = well_formed.select(
         F.explode(F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))).alias("_block"),
         F.col("ip_start").alias("_ip_start"),
         F.col("ip_end").alias("_ip_end"),
         F.col("city").alias("_range_city"),
     )
-    return RangeIndex(blocks=blocks, bits=bits, rows=rows, broadcast=rows <= row_limit)
+    return RangeIndex(blocks=blocks, bits=bits, rows=count, broadcast=count <= row_limit)
 
 
 def locate(
@@ -146,9 +182,7 @@ def locate(
     Adds ``_range_city`` (null when no range holds the address) plus any of
     ``_ip_start``/``_ip_end`` named in ``extra``. One row out per row in.
     """
-    if validate:
-        assert_valid_ranges(ranges)
-    index = index or build_range_index(ranges)
+    index = index or build_range_index(ranges, validate=validate)
     keyed = df.withColumn("_ipn", ipv4_number(F.col(ip_col))).withColumn(
         "_probe_block", F.shiftright("_ipn", index.bits)
     )

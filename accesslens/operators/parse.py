@@ -29,29 +29,30 @@ def _reason(n_fields: Column, traffic: Column, key_ok: Column, time: Column) ->
 
 def classify_lines(lines: DataFrame, prefix: str = SITE_PREFIX) -> DataFrame:
     """Every input column plus the parsed fields and ``reason`` (null when the
-    line is accepted). The split is materialised once as an array column so
-    that the field reads below share it."""
-    split = lines.withColumn("_fields", log_fields(F.col("value")))
-    fields = split.select(
+    line is accepted).
+
+    The tab split is produced by a generator over a one-element array. A
+    generator is an optimisation fence: a later filter on ``reason`` is not
+    pushed below it, so the split runs once per line instead of once for each
+    use inside the pushed-down predicate. Everything stays in one
+    code-generated stage with the scan.
+    """
+    split = lines.select("*", F.explode(F.array(log_fields(F.col("value")))).alias("_fields"))
+    fields = F.col("_fields")
+    time, url, traffic_text, ip = (F.get(fields, i) for i in range(4))
+    cms_type, cms_id, key_ok = content_key(url, prefix)
+    traffic = strict_bigint(traffic_text)
+    return split.select(
         *[F.col(c) for c in lines.columns],
-        F.size("_fields").alias("_n_fields"),
-        F.get("_fields", 0).alias("time"),
-        F.get("_fields", 1).alias("url"),
-        F.get("_fields", 2).alias("_traffic_text"),
-        F.get("_fields", 3).alias("ip"),
-    )
-    cms_type, cms_id, key_ok = content_key(F.col("url"), prefix)
-    typed = fields.select(
-        "*",
-        strict_bigint(F.col("_traffic_text")).alias("traffic"),
+        time.alias("time"),
+        url.alias("url"),
+        traffic.alias("traffic"),
+        ip.alias("ip"),
         cms_type.alias("cms_type"),
         cms_id.alias("cms_id"),
-        key_ok.alias("_key_ok"),
-        day_key(F.col("time")).alias("day"),
+        day_key(time).alias("day"),
+        _reason(F.size(fields), traffic, key_ok, time).alias("reason"),
     )
-    return typed.withColumn(
-        "reason", _reason(F.col("_n_fields"), F.col("traffic"), F.col("_key_ok"), F.col("time"))
-    ).drop("_n_fields", "_traffic_text", "_key_ok")
 
 
 def day_prefilter(lines: DataFrame, day: str) -> DataFrame:
