@@ -8,8 +8,8 @@ reports take the day as a keyword (``day``) defaulting to ``REPORT_DAY``.
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.config import SITE_PREFIX
-from accesslens.operators import geo, parse, reports, slices
-from accesslens.sources.tables import access_history, ip_ranges, log_lines
+from accesslens.operators import approx, geo, history, parse, quality, reports, slices, traffic
+from accesslens.sources.tables import access_history, ip_ranges, log_lines, read_table
 
 # The day the day-based named queries report on unless told otherwise.
 REPORT_DAY = "20240510"
@@ -129,3 +129,100 @@ def city_top_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_top_videos_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.city_top_videos_all_days(_parsed(spark, tables_dir))
+
+
+# --- traffic analytics ---------------------------------------------------
+
+
+def daily_content_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.daily_content_mix(_parsed(spark, tables_dir))
+
+
+def hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_requests(_parsed(spark, tables_dir))
+
+
+def city_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.city_daily_traffic(_parsed(spark, tables_dir))
+
+
+def unknown_ip_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.unknown_ip_share(_parsed(spark, tables_dir))
+
+
+def top_ips_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.top_ips_by_requests(_parsed(spark, tables_dir))
+
+
+def heavy_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.heavy_ips(_parsed(spark, tables_dir))
+
+
+def distinct_visitors_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.distinct_visitors_per_video(_parsed(spark, tables_dir))
+
+
+def traffic_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.traffic_percentiles(_parsed(spark, tables_dir))
+
+
+def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_visitors(_parsed(spark, tables_dir))
+
+
+def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_traffic_quantiles(_parsed(spark, tables_dir))
+
+
+def approx_heavy_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_videos(_parsed(spark, tables_dir))
+
+
+# --- history of the stored access table ----------------------------------
+
+
+def stored_daily_video_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.stored_daily_video_views(access_history(spark, tables_dir))
+
+
+def rolling_7day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rolling_7day_views(access_history(spark, tables_dir))
+
+
+def day_over_day_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.day_over_day_views(access_history(spark, tables_dir))
+
+
+def video_rank_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.video_rank_movement(access_history(spark, tables_dir))
+
+
+def first_seen_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.first_seen_content(access_history(spark, tables_dir))
+
+
+def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.new_vs_returning_visitors(access_history(spark, tables_dir))
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def dedupe_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_access_lines(log_lines(spark, tables_dir))
+
+
+def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.file_quality(log_lines(spark, tables_dir), ip_ranges(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reject_summary(log_lines(spark, tables_dir))
+
+
+def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals_by_day(_parsed(spark, tables_dir, keep=("file_name", "arrived")))
+
+
+def reconcile_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_reports(read_table(spark, tables_dir, "day_video_access_stat"), access_history(spark, tables_dir))

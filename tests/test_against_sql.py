@@ -3,7 +3,7 @@ DuckDB over the same tables. The SQL shares no code with the Spark plans."""
 
 import pytest
 
-from accesslens.operators import geo, parse, reports
+from accesslens.operators import geo, history, parse, quality, reports, traffic
 from accesslens.plans import catalog
 from tests.conftest import duck, rows_of, same_rows, sql_rows
 
@@ -34,6 +34,25 @@ CASES = [
     (catalog.videos_by_views_ascending, reports.VIDEOS_BY_VIEWS_ASCENDING_SQL, True),
     (catalog.videos_by_traffic, reports.VIDEOS_BY_TRAFFIC_SQL, True),
     (catalog.city_views_ascending, reports.CITY_VIEWS_ASCENDING_SQL, True),
+    (catalog.daily_content_mix, traffic.DAILY_CONTENT_MIX_SQL, False),
+    (catalog.hourly_requests, traffic.HOURLY_REQUESTS_SQL, False),
+    (catalog.city_daily_traffic, traffic.CITY_DAILY_TRAFFIC_SQL, False),
+    (catalog.unknown_ip_share, traffic.UNKNOWN_IP_SHARE_SQL, False),
+    (catalog.top_ips_by_requests, traffic.TOP_IPS_SQL, False),
+    (catalog.heavy_ips, traffic.HEAVY_IPS_SQL, False),
+    (catalog.distinct_visitors_per_video, traffic.DISTINCT_VISITORS_SQL, False),
+    (catalog.traffic_percentiles, traffic.TRAFFIC_PERCENTILES_SQL, False),
+    (catalog.stored_daily_video_views, history.STORED_DAILY_VIDEO_VIEWS_SQL, False),
+    (catalog.rolling_7day_views, history.ROLLING_7DAY_VIEWS_SQL, False),
+    (catalog.day_over_day_views, history.DAY_OVER_DAY_VIEWS_SQL, False),
+    (catalog.video_rank_movement, history.VIDEO_RANK_MOVEMENT_SQL, False),
+    (catalog.first_seen_content, history.FIRST_SEEN_CONTENT_SQL, False),
+    (catalog.new_vs_returning_visitors, history.NEW_VS_RETURNING_SQL, False),
+    (catalog.dedupe_access_lines, quality.DEDUPE_ACCESS_LINES_SQL, False),
+    (catalog.file_quality, quality.FILE_QUALITY_SQL, False),
+    (catalog.reject_summary, quality.REJECT_SUMMARY_SQL, False),
+    (catalog.late_arrivals_by_day, quality.LATE_ARRIVALS_SQL, False),
+    (catalog.reconcile_reports, quality.RECONCILE_REPORTS_SQL, False),
 ]
 
 
