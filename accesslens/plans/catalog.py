@@ -8,7 +8,21 @@ reports take the day as a keyword (``day``) defaulting to ``REPORT_DAY``.
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.config import SITE_PREFIX
-from accesslens.operators import approx, geo, history, parse, quality, reports, slices, traffic
+from accesslens.operators import (
+    affinity,
+    approx,
+    forecast,
+    geo,
+    graph,
+    history,
+    parse,
+    quality,
+    reports,
+    segments,
+    sessions,
+    slices,
+    traffic,
+)
 from accesslens.sources.tables import access_history, ip_ranges, log_lines, read_table
 
 # The day the day-based named queries report on unless told otherwise.
@@ -226,3 +240,30 @@ def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reconcile_reports(read_table(spark, tables_dir, "day_video_access_stat"), access_history(spark, tables_dir))
+
+
+# --- sessions, graphs and learned groupings --------------------------------
+
+
+def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.sessionize_visits(_parsed(spark, tables_dir))
+
+
+def video_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.video_transition_rank(sessions.transition_edges(_parsed(spark, tables_dir)))
+
+
+def co_viewed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.co_viewed_videos(_parsed(spark, tables_dir))
+
+
+def related_video_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.related_video_recommendations(_parsed(spark, tables_dir))
+
+
+def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.visitor_segments(_parsed(spark, tables_dir))
+
+
+def video_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.video_demand_forecast(access_history(spark, tables_dir))

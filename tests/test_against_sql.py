@@ -3,7 +3,7 @@ DuckDB over the same tables. The SQL shares no code with the Spark plans."""
 
 import pytest
 
-from accesslens.operators import geo, history, parse, quality, reports, traffic
+from accesslens.operators import affinity, geo, history, parse, quality, reports, sessions, traffic
 from accesslens.plans import catalog
 from tests.conftest import duck, rows_of, same_rows, sql_rows
 
@@ -53,6 +53,8 @@ CASES = [
     (catalog.reject_summary, quality.REJECT_SUMMARY_SQL, False),
     (catalog.late_arrivals_by_day, quality.LATE_ARRIVALS_SQL, False),
     (catalog.reconcile_reports, quality.RECONCILE_REPORTS_SQL, False),
+    (catalog.sessionize_visits, sessions.SESSIONIZE_VISITS_SQL, False),
+    (catalog.co_viewed_videos, affinity.CO_VIEWED_VIDEOS_SQL, False),
 ]
 
 
