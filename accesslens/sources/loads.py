@@ -1,0 +1,19 @@
+"""A small log of completed incremental loads: one row per cutoff."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def last_cutoff(spark: SparkSession, state: str):
+    """The latest recorded cutoff text, or None before the first load."""
+    try:
+        row = spark.read.schema("cutoff string").parquet(state).agg(F.max("cutoff")).first()
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return None
+        raise
+    return row[0]
+
+
+def record_cutoff(spark: SparkSession, state: str, cutoff: str) -> None:
+    spark.createDataFrame([(cutoff,)], "cutoff string").coalesce(1).write.mode("append").parquet(state)
