@@ -134,12 +134,30 @@ class RangeIndex:
     broadcast: bool
 
 
+# Validated indexes of file-backed range tables, per session. Rewriting a
+# table creates new files, which changes the key.
+_INDEXES: dict = {}
+
+
+def _index_key(ranges: DataFrame, row_limit: int, validate: bool):
+    files = tuple(sorted(ranges.inputFiles()))
+    if not files:
+        return None
+    session = id(ranges.sparkSession)
+    return (session, ranges.semanticHash(), files, row_limit, validate)
+
+
 def build_range_index(
     ranges: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, validate: bool = True, show: int = 5
 ) -> RangeIndex:
     """Measure the exploded size for each candidate block width and pick the
     narrowest that fits the broadcast budget. With ``validate`` the same
-    single job also looks for problems and raises if it finds any."""
+    single job also looks for problems and raises if it finds any. Results
+    for file-backed tables are remembered for the session."""
+    key = _index_key(ranges, row_limit, validate)
+    if key is not None and key in _INDEXES:
+        bits, count = _INDEXES[key]
+        return _exploded(ranges, bits, count, row_limit)
     well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end"))
     sizes = well_formed.agg(
         *[
@@ -160,6 +178,13 @@ def build_range_index(
         if measured[f"b{b}"] <= row_limit:
             bits, count = b, measured[f"b{b}"]
             break
+    if key is not None:
+        _INDEXES[key] = (bits, count)
+    return _exploded(ranges, bits, count, row_limit)
+
+
+def _exploded(ranges: DataFrame, bits: int, count: int, row_limit: int) -> RangeIndex:
+    well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end"))
     blocks = well_formed.select(
         F.explode(F.sequence(F.shiftright("ip_start", bits), F.shiftright("ip_end", bits))).alias("_block"),
         F.col("ip_start").alias("_ip_start"),
@@ -183,9 +208,8 @@ def locate(
     ``_ip_start``/``_ip_end`` named in ``extra``. One row out per row in.
     """
     index = index or build_range_index(ranges, validate=validate)
-    keyed = df.withColumn("_ipn", ipv4_number(F.col(ip_col))).withColumn(
-        "_probe_block", F.shiftright("_ipn", index.bits)
-    )
+    ipn = ipv4_number(F.col(ip_col))
+    keyed = df.select("*", ipn.alias("_ipn"), F.shiftright(ipn, index.bits).alias("_probe_block"))
     side = F.broadcast(index.blocks) if index.broadcast else index.blocks
     joined = keyed.join(
         side,
@@ -194,8 +218,8 @@ def locate(
         & (keyed["_ipn"] <= side["_ip_end"]),
         "left",
     )
-    dropped = [c for c in ("_ipn", "_probe_block", "_block", "_ip_start", "_ip_end") if c not in extra]
-    return joined.drop(*dropped)
+    kept = [c for c in df.columns] + ["_range_city"] + [c for c in ("_ip_start", "_ip_end") if c in extra]
+    return joined.select(*kept)
 
 
 def enrich_ip_city(
@@ -210,9 +234,10 @@ def enrich_ip_city(
     or ``unknown`` when no range holds it or the text is not an IPv4 address.
     Any existing city column is replaced; columns keep their order."""
     order = df.columns if city_col in df.columns else df.columns + [city_col]
-    base = df.drop(city_col) if city_col in df.columns else df
+    base = df.select(*[c for c in df.columns if c != city_col])
     located = locate(base, ranges, ip_col, validate)
-    return located.withColumn(city_col, F.coalesce(F.col("_range_city"), F.lit(unknown))).select(*order)
+    city = F.coalesce(F.col("_range_city"), F.lit(unknown)).alias(city_col)
+    return located.select(*[city if c == city_col else F.col(c) for c in order])
 
 
 def ip_range_hits(access: DataFrame, ranges: DataFrame, validate: bool = True) -> DataFrame:

@@ -212,3 +212,45 @@ def read_windowed_video_views(spark: SparkSession, output: str) -> DataFrame:
     return latest_rows(
         spark, output, ["window_start", "cms_id"], "window_start timestamp_ntz, cms_id long, window_end timestamp_ntz, requests long"
     ).select("window_start", "window_end", "cms_id", "requests")
+
+
+def start_sessions(lines: DataFrame, ranges: DataFrame, output: str, checkpoint: str, gap: int = 1800,
+                   prefix: str = SITE_PREFIX, trigger: dict | None = None):
+    """Client sessions (``gap`` seconds of inactivity) kept current as lines
+    arrive.
+
+    Every micro-batch stores its timed rows under ``rows/`` (the durable
+    session state), then re-sessionizes the addresses it touched from all
+    their rows so far and publishes their complete session list under
+    ``sessions/``. Late rows therefore merge or split sessions correctly. A
+    replayed batch rewrites its own folders.
+    """
+    from accesslens.operators.sessions import sessionize_visits
+
+    trigger = trigger or {"availableNow": True}
+    spark = lines.sparkSession
+    rows_root, sessions_root = f"{output}/rows", f"{output}/sessions"
+    columns = ["ip", "time", "cms_type", "cms_id", "traffic"]
+    timed = parse_stream(lines, ranges, prefix).where(is_wall_clock(F.col("time"))).select(*columns)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(rows_root, batch_id))
+        touched = batch.select("ip").distinct()
+        history = (
+            spark.read.schema("ip string, time string, cms_type string, cms_id long, traffic long, batch_id long")
+            .parquet(rows_root)
+            .where(F.col("batch_id") <= F.lit(batch_id))
+            .join(touched, "ip", "left_semi")
+        )
+        sessionize_visits(history, gap).write.mode("overwrite").parquet(_batch_folder(sessions_root, batch_id))
+
+    return timed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """For each address, the session list of the latest batch that touched it."""
+    sessions = spark.read.schema(
+        "ip string, session_start string, session_end string, requests long, videos long, traffic long, batch_id long"
+    ).parquet(f"{output}/sessions")
+    newest = sessions.groupBy("ip").agg(F.max("batch_id").alias("batch_id"))
+    return sessions.join(newest, ["ip", "batch_id"], "left_semi").drop("batch_id")
