@@ -101,3 +101,41 @@ def test_co_visits_match_brute_force_with_small_blocks(spark):
             for j in range(i + 1, len(vids)):
                 pairs[(vids[i], vids[j])] += 1
     assert got == {k: v for k, v in pairs.items() if v >= 3}
+
+
+def brute_edges(rows, gap=1800):
+    from datetime import datetime, timezone
+
+    by_ip = defaultdict(list)
+    for ip, time, cms_type, cms_id in rows:
+        try:
+            ts = datetime.strptime(time, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc).timestamp()
+        except (TypeError, ValueError):
+            continue
+        if len(time) != 19:
+            continue
+        by_ip[ip].append((ts, cms_type, cms_id))
+    edges = Counter()
+    for items in by_ip.values():
+        items.sort(key=lambda x: x[0])
+        session, last, sessions = -1, None, []
+        for ts, cms_type, cms_id in items:
+            if last is None or ts - last > gap:
+                session += 1
+            last = ts
+            sessions.append((session, ts, cms_type, cms_id))
+        videos = sorted((s, ts, cid) for s, ts, t, cid in sessions if t == "video")
+        for (s1, _, a), (s2, _, b) in zip(videos, videos[1:]):
+            if s1 == s2 and a != b:
+                edges[(a, b)] += 1
+    return edges
+
+
+def test_transition_edges_match_brute_force(spark, data_root):
+    from accesslens.operators.sessions import transition_edges
+
+    folder = f"{data_root}/sf0.01"
+    access = parse_access_log(log_lines(spark, folder), ip_ranges(spark, folder))
+    rows = [tuple(r) for r in access.select("ip", "time", "cms_type", "cms_id").collect()]
+    got = {(r.src, r.dst): r.weight for r in transition_edges(access, chunk=600).collect()}
+    assert got == dict(brute_edges(rows))
