@@ -20,6 +20,16 @@ MAX_ITERATIONS = 400
 ITERATIONS_PER_ROUND = 15
 
 
+def _cut(df: DataFrame, held: list) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder. It is persisted
+    first, because an eager checkpoint otherwise computes the plan twice (to
+    count it and to write it); the cached copy is added to ``held`` and
+    released when the computation ends."""
+    cached = df.persist()
+    held.append(cached)
+    return cached.checkpoint()
+
+
 def pagerank(
     edges: DataFrame,
     damping: float = DAMPING,
@@ -32,7 +42,8 @@ def pagerank(
     to 1. Stops when the relative L1 change over a round falls below
     ``tolerance`` or after ``max_iterations``."""
     spark = edges.sparkSession
-    edges = edges.checkpoint()
+    held: list = []
+    edges = _cut(edges, held)
     m = edges.count()
     # partitions sized to the graph, not to the session default: every
     # iteration is a few stages, and empty tasks would dominate small graphs
@@ -42,8 +53,8 @@ def pagerank(
         .union(edges.select(F.col("dst").alias("node")))
         .distinct()
         .repartition(parts, "node")
-        .checkpoint()
     )
+    nodes = _cut(nodes, held)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node bigint, score double")
@@ -52,8 +63,8 @@ def pagerank(
         edges.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("_share"))
         .repartition(parts, "src")
-        .checkpoint()
     )
+    shares = _cut(shares, held)
 
     def step(x: DataFrame) -> DataFrame:
         # scores, shares and nodes are all hash-partitioned by node id into
@@ -72,7 +83,7 @@ def pagerank(
         previous = x
         for _ in range(per_round):
             x = step(x)
-        x = x.checkpoint()
+        x = _cut(x, held)
         done += per_round
         change, total = (
             x.join(previous.withColumnRenamed("x", "_old"), "node")
@@ -82,6 +93,8 @@ def pagerank(
         if change <= tolerance * total:
             break
     total = x.agg(F.sum("x")).first()[0]
+    for cached in held:
+        cached.unpersist()
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
