@@ -8,6 +8,7 @@ Each job takes its paths, the site prefix and the range table as arguments.
 """
 
 import argparse
+import re
 import sys
 
 from pyspark import StorageLevel
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from accesslens.config import DAY_PATTERN, SITE_PREFIX, VIDEO
 from accesslens.operators import reports
-from accesslens.operators.parse import parse_access_log, reject_malformed_lines
+from accesslens.operators.parse import accepted_lines, parse_access_log, reject_malformed_lines
 from accesslens.schema import LOG_LINES, REJECTS
 from accesslens.sources.stored import read_access_table, require_day, write_access_table
 
@@ -66,20 +67,40 @@ def build_reports(slice_: DataFrame):
     return reports.video_views(slice_), reports.video_traffic(slice_), reports.city_top(slice_)
 
 
+def city_video_totals(slice_: DataFrame) -> DataFrame:
+    """Requests and bytes per (day, city, video): one row per group instead
+    of one per request. All three reports are sums or ranks over it."""
+    return slice_.groupBy("day", "city", "cms_id").agg(
+        F.count(F.lit(1)).alias("times"), F.sum("traffic").alias("traffics")
+    )
+
+
+def reports_from_totals(totals: DataFrame, k: int = reports.TOP_K):
+    """Views, traffic and city top ``k`` from per-(day, city, video) totals."""
+    per_video = totals.groupBy("day", "cms_id").agg(F.sum("times").alias("times"), F.sum("traffics").alias("traffics"))
+    city = reports.top_per_group(totals.select("day", "city", "cms_id", "times"), ("day", "city"), k).select(
+        "day", "cms_id", "city", "times", "times_rank"
+    )
+    return per_video.select("day", "cms_id", "times"), per_video.select("day", "cms_id", "traffics"), city
+
+
 def daily_reports(
     lines: DataFrame, ranges: DataFrame, day: str, store, prefix: str = SITE_PREFIX
 ) -> DataFrame:
     """Build day ``day``'s three reports from raw lines and replace that day
-    in the report store (file or JDBC). The day's video slice is parsed once,
-    kept for the three reports and released at the end. Returns the rows now
-    stored for the day."""
+    in the report store (file or JDBC). Returns the rows now stored for the
+    day.
+
+    The day's video slice is parsed once and reduced to per-(city, video)
+    totals; only those totals (bounded by cities x videos, not by requests)
+    are kept for the three reports, and released at the end."""
     require_day(day)
-    slice_ = day_video_slice(lines, ranges, day, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    totals = city_video_totals(day_video_slice(lines, ranges, day, prefix)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        views, traffic, city = build_reports(slice_)
+        views, traffic, city = reports_from_totals(totals)
         store.replace_days([day], views, traffic, city)
     finally:
-        slice_.unpersist()
+        totals.unpersist()
     return store.rows().where(F.col("day") == F.lit(day))
 
 
@@ -94,19 +115,24 @@ def backfill_reports(lines: DataFrame, ranges: DataFrame, store, prefix: str = S
     """Rebuild the three reports for every eight-digit day in the parsed
     log, all days in one pass (grouping by day), and replace those days.
 
-    Returns ``(loaded_days, skipped_day_keys)``.
+    The day keys come from a parse without the city lookup (one row per
+    key); the reports from per-(day, city, video) totals, which are kept
+    while the three tables are written. Returns ``(loaded_days,
+    skipped_day_keys)``.
     """
-    access = parse_access_log(lines, ranges, prefix).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = [r[0] for r in accepted_lines(lines, prefix).select("day").distinct().collect()]
+    days = sorted(k for k in keys if re.fullmatch(DAY_PATTERN.strip("^$"), k))
+    skipped = sorted(k for k in keys if not re.fullmatch(DAY_PATTERN.strip("^$"), k))
+    if not days:
+        return days, skipped
+    videos = parse_access_log(lines, ranges, prefix).where(
+        F.col("day").isin(days) & (F.col("cms_type") == F.lit(VIDEO))
+    )
+    totals = city_video_totals(videos).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keys = access.select("day").distinct()
-        days = sorted(r[0] for r in keys.where(F.col("day").rlike(DAY_PATTERN)).collect())
-        skipped = sorted(r[0] for r in keys.where(~F.col("day").rlike(DAY_PATTERN)).collect())
-        videos = access.where(F.col("day").rlike(DAY_PATTERN) & (F.col("cms_type") == F.lit(VIDEO)))
-        if days:
-            views, traffic, city = build_reports(videos)
-            store.replace_days(days, views, traffic, city)
+        store.replace_days(days, *reports_from_totals(totals))
     finally:
-        access.unpersist()
+        totals.unpersist()
     return days, skipped
 
 
