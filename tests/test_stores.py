@@ -79,6 +79,7 @@ def test_text_folder_round_trip(spark, scratch_dir):
     import os
 
     os.makedirs(folder + "/web000")
+    # made-up log text: a tab, an empty line, quotes and non-ASCII letters
     lines = ["a\tb", "", "naïve \"quoted\" 南", "last"]
     with open(folder + "/web000/access_2024051000.log", "w", encoding="utf-8") as handle:
         handle.write("\n".join(lines) + "\n")
