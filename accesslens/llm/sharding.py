@@ -26,13 +26,13 @@ SLACK = 0.05
 
 
 def _wishes(state: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, shard, target``: where each node's neighbours are most; ties go to
-    the shard with the smaller number, so that neighbours agree."""
+    """``node, shard, target``: where each node's neighbours are most; ties are
+    drawn per hub, so that neighbours agree and no shard is preferred."""
     placed = links.join(state, "node")
     around = placed.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n"))
-    best = around.groupBy("hub").agg(F.max(F.struct("n", (-F.col("shard")).alias("target"))).alias("best"))
+    best = around.groupBy("hub").agg(F.max(F.struct("n", F.xxhash64("hub", "shard").alias("draw"), F.col("shard").alias("target"))).alias("best"))
     return placed.join(best, "hub").groupBy("node", "shard").agg(
-        F.max("best").alias("best")).select("node", "shard", (-F.col("best.target")).alias("target"))
+        F.max("best").alias("best")).select("node", "shard", "best.target")
 
 
 def propagated(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
