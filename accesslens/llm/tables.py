@@ -27,5 +27,5 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     later steps neither compute it again nor depend on the executors that did."""
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
