@@ -14,6 +14,7 @@ several shards.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +26,27 @@ ROUNDS = 6
 SLACK = 0.05
 
 
-def _wishes(state: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, shard, target``: where each node's neighbours are most; ties are
-    drawn per hub, so that neighbours agree and no shard is preferred."""
+def _wishes(state: DataFrame, links: DataFrame, most: float, roomy: list[int]) -> DataFrame:
+    """``node, shard, target, party``: where each node's neighbours are most,
+    among the ``roomy`` shards if it has any there. Ties are drawn per hub, so that
+    neighbours agree and no shard is preferred. Nodes of one party move together: a hub of up to ``most`` nodes, else the node alone."""
     placed = links.join(state, "node")
     around = placed.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n"))
-    best = around.groupBy("hub").agg(F.max(F.struct("n", F.xxhash64("hub", "shard").alias("draw"), F.col("shard").alias("target"))).alias("best"))
-    return placed.join(best, "hub").groupBy("node", "shard").agg(
-        F.max("best").alias("best")).select("node", "shard", "best.target")
+    best = around.groupBy("hub").agg(
+        F.max(F.struct(F.col("shard").isin(roomy).alias("roomy"), "n", F.xxhash64("hub", "shard").alias("draw"), F.col("shard").alias("target"))).alias("best"),
+        F.when(F.sum("n") <= most, F.col("hub")).alias("party"))
+    chosen = placed.join(best, "hub").groupBy("node", "shard").agg(F.max(F.struct("best", "party")).alias("chosen"))
+    return chosen.select("node", "shard", "chosen.best.target", F.coalesce("chosen.party", "node").alias("party"))
+
+
+def admission(sizes: np.ndarray, flow: np.ndarray, quota: float) -> np.ndarray:
+    """The share of arrivals that each shard admits so that none exceeds ``quota``,
+    counting what leaves it. ``flow[a, b]`` documents wish to move from a to b."""
+    asked, admitted = flow.sum(axis=0), np.ones(len(sizes))
+    for _ in range(100):
+        over = sizes + asked * admitted - flow @ admitted - quota
+        admitted = np.where(over > 0, np.maximum(admitted - over / np.maximum(asked, 1), 0), admitted)
+    return admitted
 
 
 def propagated(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
@@ -43,23 +57,22 @@ def propagated(nodes: DataFrame, links: DataFrame, shards: int = SHARDS, rounds:
     shared = links.groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hub")
     links = kept(links.join(shared, "hub").select("node", "hub"), "shard-links")
     start = F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int").alias("shard")
-    sizes = {r["shard"]: r["n"] for r in nodes.groupBy(start).agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = np.zeros(shards)
+    for r in nodes.groupBy(start).agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[r["shard"]] = r["n"]
     state = links.select("node").distinct().select("node", start)
     for turn in range(rounds):
-        wishes = kept(_wishes(state, links), "shard-wishes")
+        wishes = kept(_wishes(state, links, quota / 4, np.flatnonzero(sizes < quota - 1).tolist()), "shard-wishes")
         moves = wishes.where("shard != target").groupBy("shard", "target").agg(F.count(F.lit(1)).alias("n")).collect()
         if not moves:
             break
-        asked = dict.fromkeys(range(shards), 0)
-        for m in moves:
-            asked[m["target"]] += m["n"]
-        admitted = {s: min(1.0, max(0.0, quota - sizes.get(s, 0)) / n) if n else 0.0 for s, n in asked.items()}
+        flow = np.zeros((shards, shards))
         for m in moves:
-            gone = round(m["n"] * admitted[m["target"]])
-            sizes[m["shard"]] = sizes.get(m["shard"], 0) - gone
-            sizes[m["target"]] = sizes.get(m["target"], 0) + gone
-        share = F.element_at(F.create_map(*(F.lit(x) for pair in admitted.items() for x in pair)), F.col("target"))
-        draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
+            flow[m["shard"], m["target"]] = m["n"]
+        admitted = admission(sizes, flow, quota)
+        sizes = sizes + flow.sum(axis=0) * admitted - flow @ admitted
+        share = F.element_at(F.array(*(F.lit(float(a)) for a in admitted)), F.col("target") + 1)
+        draw = F.pmod(F.xxhash64("party", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         state = wishes.select("node", F.when(draw < share, F.col("target")).otherwise(F.col("shard")).alias("shard"))
     return state
 
