@@ -24,7 +24,7 @@ sharing the overlap of common beginnings, and leaves a subtree when what remains
 is too short.
 
 Shingles in more than ``COMMON_SHARE`` of all documents come last in the order, so
-that boilerplate opens no branches. At most (mean set size / ``COMMON_SHARE``)
+that boilerplate opens no branches. At most (2 * mean set size / ``COMMON_SHARE``)
 shingles can be that frequent, whatever the number of documents, which bounds
 the list that all tasks receive. The order affects cost only, not results.
 """
@@ -44,8 +44,8 @@ from accesslens.llm.tables import documents, kept
 
 SHINGLE = 5
 PERCENT = 75
-COMMON_SHARE = 0.001
-BLOCK_BYTES = 16 << 20
+COMMON_SHARE = 0.0003
+BLOCK_BYTES = 64 << 20
 
 
 def shingle_sets(texts: W.Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -133,14 +133,14 @@ def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles in more than the share of some block of documents, with counts. A
-    shingle above the share of all documents is above it in some block."""
+    """Shingles that occur at least twice and in more than the share of some block of
+    documents, with counts. Most of a frequent shingle's documents are in such blocks."""
     seen: set = set()
     held, n, size = [], 0, 0
 
     def frequent() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(3, COMMON_SHARE * n)
+        often = counts >= max(2, COMMON_SHARE * n)
         return pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], names=["shingle", "n"])
 
     for _, _, doc, found, sizes, nodes in _sets(batches):
@@ -158,7 +158,7 @@ def _frequent_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def common_shingles(docs: DataFrame, n_nodes: int) -> np.ndarray:
     """The most frequent shingles, sorted; see the module's text for their bound."""
     counts = docs.mapInArrow(_frequent_in_blocks, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= max(3, COMMON_SHARE * n_nodes)).select("shingle").toArrow()["shingle"]
+    found = counts.where(F.col("n") >= max(3, COMMON_SHARE * n_nodes / 2)).select("shingle").toArrow()["shingle"]
     return np.sort(found.to_numpy()).astype(np.int64)
 
 
