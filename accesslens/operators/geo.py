@@ -134,30 +134,14 @@ class RangeIndex:
     broadcast: bool
 
 
-# Validated indexes of file-backed range tables, per session. Rewriting a
-# table creates new files, which changes the key.
-_INDEXES: dict = {}
-
-
-def _index_key(ranges: DataFrame, row_limit: int, validate: bool):
-    files = tuple(sorted(ranges.inputFiles()))
-    if not files:
-        return None
-    session = id(ranges.sparkSession)
-    return (session, ranges.semanticHash(), files, row_limit, validate)
-
-
 def build_range_index(
     ranges: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, validate: bool = True, show: int = 5
 ) -> RangeIndex:
     """Measure the exploded size for each candidate block width and pick the
     narrowest that fits the broadcast budget. With ``validate`` the same
-    single job also looks for problems and raises if it finds any. Results
-    for file-backed tables are remembered for the session."""
-    key = _index_key(ranges, row_limit, validate)
-    if key is not None and key in _INDEXES:
-        bits, count = _INDEXES[key]
-        return _exploded(ranges, bits, count, row_limit)
+    single job also looks for problems and raises if it finds any. A table
+    that exceeds the budget at every width is joined by a shuffle and gets the
+    narrowest width that at most doubles it, so that few ranges share a block."""
     well_formed = ranges.where(F.col("ip_start") <= F.col("ip_end"))
     sizes = well_formed.agg(
         *[
@@ -173,13 +157,10 @@ def build_range_index(
         measured = next(r for r in rows if r["problem"] is None)
     else:
         measured = sizes.first()
-    bits, count = BLOCK_BITS[-1], measured[f"b{BLOCK_BITS[-1]}"]
-    for b in BLOCK_BITS:
-        if measured[f"b{b}"] <= row_limit:
-            bits, count = b, measured[f"b{b}"]
-            break
-    if key is not None:
-        _INDEXES[key] = (bits, count)
+    fitting = [b for b in BLOCK_BITS if measured[f"b{b}"] <= row_limit]
+    compact = [b for b in BLOCK_BITS if measured[f"b{b}"] <= 2 * measured[f"b{BLOCK_BITS[-1]}"]]
+    bits = (fitting or compact)[0]
+    count = measured[f"b{bits}"]
     return _exploded(ranges, bits, count, row_limit)
 
 

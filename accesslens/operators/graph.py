@@ -40,7 +40,7 @@ def pagerank(
 ) -> DataFrame:
     """``node, score`` for a graph of ``src, dst, weight`` edges; scores sum
     to 1. Stops when the relative L1 change over a round falls below
-    ``tolerance`` or after ``max_iterations``."""
+    ``tolerance``; raises if that takes more than ``max_iterations``."""
     spark = edges.sparkSession
     held: list = []
     edges = _cut(edges, held)
@@ -92,6 +92,8 @@ def pagerank(
         )
         if change <= tolerance * total:
             break
+    else:
+        raise RuntimeError(f"scores still change after {done} iterations")
     total = x.agg(F.sum("x")).first()[0]
     for cached in held:
         cached.unpersist()

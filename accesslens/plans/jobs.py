@@ -19,18 +19,19 @@ from accesslens.config import DAY_PATTERN, SITE_PREFIX, VIDEO
 from accesslens.operators import reports
 from accesslens.operators.parse import accepted_lines, parse_access_log, reject_malformed_lines
 from accesslens.schema import LOG_LINES, REJECTS
-from accesslens.sources.stored import read_access_table, require_day, write_access_table
+from accesslens.sources.text_logs import scan_log_text
+from accesslens.sources.stored import (
+    append_load, read_stored_day, replace_access_day, require_day, write_access_table)
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw log lines with the fixed line schema: a Parquet table of
-    delivered lines, or a folder of text files."""
+    delivered lines, or a folder of text files. Lines of text files are not
+    numbered, which would need a shuffle and which no job uses."""
     if fmt == "text":
-        from accesslens.sources.text_logs import read_log_text
-
-        return read_log_text(spark, path).withColumn("arrived", F.lit(None).cast("timestamp_ntz")).select(
-            *LOG_LINES.fieldNames()
-        )
+        return scan_log_text(spark, path).select(
+            "file_name", F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("timestamp_ntz").alias("arrived"), "value"
+        ).select(*LOG_LINES.fieldNames())
     return spark.read.schema(LOG_LINES).parquet(path)
 
 
@@ -139,17 +140,13 @@ def backfill_reports(lines: DataFrame, ranges: DataFrame, store, prefix: str = S
 def stored_day_reports(spark: SparkSession, table: str, day: str) -> DataFrame:
     """The three reports of one day, from the stored access table; only that
     day's partition is read."""
-    require_day(day)
-    stored = read_access_table(spark, table).where(F.col("day") == F.lit(day))
-    slice_ = stored.where(F.col("cms_type") == F.lit(VIDEO))
+    slice_ = read_stored_day(spark, table, day).where(F.col("cms_type") == F.lit(VIDEO))
     return reports.report_rows(*build_reports(slice_))
 
 
 def reload_access_day(lines: DataFrame, ranges: DataFrame, table: str, day: str, prefix: str = SITE_PREFIX) -> None:
     """Replace one day of the stored access table with a fresh parse of that
     day's lines; other days are not touched."""
-    from accesslens.sources.stored import replace_access_day
-
     require_day(day)
     replace_access_day(parse_access_log(lines, ranges, prefix, day=day), table, day)
 
@@ -167,10 +164,10 @@ def incremental_log_load(
     """Load the lines that arrived after the previous run's cutoff and at or
     before ``cutoff`` (``yyyy-MM-dd HH:mm:ss``).
 
-    Each run's rows go to their own ``load=<cutoff>`` sub-partition under
-    every day, written with dynamic partition overwrite, so rerunning a
-    cutoff that failed midway replaces its own partial output and nothing
-    else. The cutoff is recorded in ``state`` only after both writes succeed;
+    The access table remembers the last cutoff it received and rejected lines go
+    to a ``load=<cutoff>`` folder that a repeated run rewrites, so a run that
+    failed midway can be repeated without duplicates. The cutoff is recorded in
+    ``state`` only after both writes succeed;
     a cutoff at or before the recorded one is a no-op. Returns whether rows
     were loaded.
     """
@@ -185,11 +182,7 @@ def incremental_log_load(
         window = window & (F.col("arrived") > F.lit(previous).cast("timestamp_ntz"))
     batch = lines.where(window)
     load_id = cutoff.replace(" ", "T").replace(":", "")
-    access = parse_access_log(batch, ranges, prefix).withColumn("load", F.lit(load_id))
-    (
-        access.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day", "load").parquet(table)
-    )
+    append_load(parse_access_log(batch, ranges, prefix), table, "incremental", cutoff)
     (
         reject_malformed_lines(batch, prefix).withColumn("load", F.lit(load_id))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(rejects)
@@ -225,16 +218,17 @@ def main(argv=None) -> None:
     p2.add_argument("--format", default="parquet", choices=["parquet", "text"])
     p2.add_argument("--prefix", default=SITE_PREFIX)
     args = parser.parse_args(argv)
+    if args.job == "daily-reports":
+        try:
+            require_day(args.day)
+        except ValueError as error:
+            _usage(parser, str(error))
     spark = build_session(f"accesslens-{args.job}")
     ranges = spark.read.parquet(args.ranges)
     lines = read_lines(spark, args.lines, args.format)
     if args.job == "log-to-parquet":
         log_to_parquet(lines, ranges, args.output, args.rejects, args.prefix, "overwrite" if args.overwrite else "errorifexists")
     else:
-        try:
-            require_day(args.day)
-        except ValueError as error:
-            _usage(parser, str(error))
         daily_reports(lines, ranges, args.day, FileReportStore(spark, args.report_root), args.prefix)
 
 

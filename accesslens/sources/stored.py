@@ -1,8 +1,8 @@
-"""The stored access table: Parquet partitioned by ``day``.
+"""The stored access table: Parquet folders by ``day``, changed in one step.
 
-The table is always read with the fixed access schema, so the ``day``
-partition values come back as text (``'20240510'``) instead of being inferred
-as numbers, and a filter on ``day`` prunes partitions at planning time.
+Read it with the functions below: they know which folders are current (see
+``versions``) and keep the ``day`` key as text (``'20240510'``). A filter on
+``day`` prunes folders at planning time.
 """
 
 import re
@@ -10,7 +10,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.schema import ACCESS, ACCESS_COLUMNS
+from accesslens.schema import ACCESS
+from accesslens.sources.versions import VersionedTables
 
 _DAY = re.compile(r"[0-9]{8}")
 
@@ -23,27 +24,41 @@ def require_day(day: str) -> str:
     return day
 
 
+def access_tables(spark: SparkSession, path: str) -> VersionedTables:
+    return VersionedTables(spark, path, {"access": ACCESS})
+
+
 def write_access_table(access: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store the access table partitioned by day. The default mode fails when
-    the location already holds data; pass ``overwrite`` to replace it."""
-    access.select(*ACCESS_COLUMNS).write.mode(mode).partitionBy("day").parquet(path)
+    """Store the access table by day. The default mode fails when the location
+    already holds a table; ``overwrite`` replaces it, ``append`` adds to it."""
+    table = access_tables(access.sparkSession, path)
+    if mode == "errorifexists" and table.exists():
+        raise ValueError(f"{path} already holds an access table")
+    table.publish({"access": table.write("access", access)}, replaced=None if mode == "overwrite" else ())
+
+
+def append_load(access: DataFrame, path: str, loader: str, marker) -> None:
+    """Add one load to the table, unless ``loader`` has published ``marker`` or a
+    later one before."""
+    table = access_tables(access.sparkSession, path)
+    last = table.loaded(loader)
+    if last is None or last < marker:
+        table.publish({"access": table.write("access", access)}, load=(loader, marker))
 
 
 def read_access_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ACCESS).parquet(path).select(*ACCESS_COLUMNS)
+    return access_tables(spark, path).read("access")
 
 
 def read_stored_day(spark: SparkSession, path: str, day: str) -> DataFrame:
-    """One day of the stored table; only that day's partition is read."""
-    require_day(day)
-    return read_access_table(spark, path).where(F.col("day") == F.lit(day))
+    """One day of the stored table; only that day's files are read."""
+    return access_tables(spark, path).read("access", require_day(day)).where(F.col("day") == F.lit(day))
 
 
 def replace_access_day(access_day: DataFrame, path: str, day: str) -> None:
-    """Rewrite one day's partition of the stored table with ``access_day``
-    (rows of other days are refused). Other partitions are not touched; the
-    new files become visible at commit, so readers see the old day, then the
-    new one, never a mix of both."""
+    """Make one day of the stored table hold exactly the rows of ``access_day``
+    with that day. Readers see the old day or the new one; a failed write changes
+    nothing."""
     require_day(day)
-    rows = access_day.where(F.col("day") == F.lit(day)).select(*[c for c in ACCESS_COLUMNS if c != "day"])
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day}")
+    table = access_tables(access_day.sparkSession, path)
+    table.publish({"access": table.write("access", access_day.where(F.col("day") == F.lit(day)))}, replaced=[day])

@@ -24,6 +24,7 @@ from accesslens.functions import instant_to_wall_clock, is_wall_clock, wall_cloc
 from accesslens.operators.geo import build_range_index, locate
 from accesslens.operators.parse import classify_lines
 from accesslens.schema import ACCESS_COLUMNS, LOG_LINES
+from accesslens.sources.stored import append_load
 
 
 def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
@@ -66,10 +67,11 @@ def start_ingest(lines: DataFrame, ranges: DataFrame, access_path: str, rejects_
     rejected lines with their reason to a side table. Returns both queries."""
     trigger = trigger or {"availableNow": True}
     access = parse_stream(lines, ranges, prefix)
-    q1 = (
-        access.writeStream.format("parquet").option("path", access_path)
-        .option("checkpointLocation", f"{checkpoint}/access").partitionBy("day").trigger(**trigger).start()
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_load(batch, access_path, checkpoint, batch_id)  # a replayed batch adds nothing
+
+    q1 = access.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/access").trigger(**trigger).start()
     rejects = classify_lines(lines, prefix).where(F.col("reason").isNotNull()).select("value", "reason")
     q2 = (
         rejects.writeStream.format("parquet").option("path", rejects_path)
