@@ -267,10 +267,12 @@ def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
 
 def _within_reach(a: str, b: str) -> Column:
     """Whether two sets that meet in a branch can still link: what they may share
-    before it, the branch itself and the shorter remainder below."""
+    before it, and the shorter remainder from the branch on. Whatever two sets
+    share before a branch is itself a branch where they meet, so ``before``, the
+    number of a set's earlier branches with company, bounds the first part."""
     sizes = [F.col(f"{a}.size"), F.col(f"{b}.size")]
     positions = [F.col(f"{a}.position"), F.col(f"{b}.position")]
-    reach = F.least(*positions) + F.least(*(n - i for n, i in zip(sizes, positions, strict=True)))
+    reach = F.least(f"{a}.before", f"{b}.before") + F.least(*(n - i for n, i in zip(sizes, positions, strict=True)))
     return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (
         (100 + PERCENT) * reach >= PERCENT * (sizes[0] + sizes[1]))
 
@@ -289,10 +291,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     common = common_shingles(docs, nodes.count())
 
     branch = Window.partitionBy("shingle")
-    met = kept(
-        branches(docs, common).select("shingle", F.struct("node", "size", "position").alias("x"))
-        .withColumn("pivot", F.min("x").over(branch)).withColumn("last", F.max("x.node").over(branch))
-        .where(F.col("pivot.node") != F.col("last")).drop("last"), "branches")
+    met = branches(docs, common).withColumn("first", F.min("node").over(branch)).withColumn("last", F.max("node").over(branch)).where(
+        F.col("first") != F.col("last")).drop("first", "last")
+    earlier = F.row_number().over(Window.partitionBy("node").orderBy("position")) - 1
+    met = kept(met.withColumn("before", F.least(earlier, "position")).select(
+        "shingle", F.struct("node", "size", "position", "before").alias("x")).withColumn("pivot", F.min("x").over(branch)), "branches")
     stars = kept(linked_pairs(docs, nodes, met.where((F.col("pivot.node") != F.col("x.node")) & _within_reach("pivot", "x"))
                               .select(F.col("pivot.node").alias("a"), F.col("x.node").alias("b")).distinct()), "links")
     groups = components(stars)
