@@ -33,28 +33,35 @@ def co_visit_counts(
     per_video = visits.groupBy("cms_id").agg(F.count(F.lit(1)).alias("_visits"))
     frequent = per_video.where(F.col("_visits") >= F.lit(min_together))
     members = visits.join(frequent.select("cms_id"), "cms_id", "left_semi")
+    together = _pairs_in_visits(members, block_size).groupBy("video_a", "video_b").agg(F.count(F.lit(1)).alias("together"))
+    strong = together.where(F.col("together") >= F.lit(min_together))
+    counts_a = per_video.select(F.col("cms_id").alias("video_a"), F.col("_visits").alias("visits_a"))
+    counts_b = per_video.select(F.col("cms_id").alias("video_b"), F.col("_visits").alias("visits_b"))
+    return strong.join(counts_a, "video_a").join(counts_b, "video_b").select(
+        "video_a", "video_b", "together", "visits_a", "visits_b"
+    )
+
+
+def _pairs_in_visits(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``video_a < video_b`` once for each visit that holds both. A column
+    ``weight`` of the members comes along as ``weight_a`` and ``weight_b``."""
+    extra = [c for c in ("weight",) if c in members.columns]
     in_visit = Window.partitionBy("day", "ip").orderBy("cms_id")
     numbered = members.select(
-        "day", "ip", "cms_id",
+        "day", "ip", "cms_id", *extra,
         F.floor((F.row_number().over(in_visit) - 1) / F.lit(block_size)).alias("_blk"),
         F.floor((F.count(F.lit(1)).over(Window.partitionBy("day", "ip")) - 1) / F.lit(block_size)).alias("_last"),
     )
     left = numbered.select(
         "day", "ip", F.col("_blk").alias("_i"),
         F.explode(F.sequence(F.col("_blk"), F.col("_last"))).alias("_j"), F.col("cms_id").alias("video_a"),
+        *[F.col(c).alias(f"{c}_a") for c in extra],
     )
     right = numbered.select(
         "day", "ip", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blk"))).alias("_i"),
-        F.col("_blk").alias("_j"), F.col("cms_id").alias("video_b"),
-    )
-    pairs = left.join(right, ["day", "ip", "_i", "_j"]).where(F.col("video_a") < F.col("video_b"))
-    together = pairs.groupBy("video_a", "video_b").agg(F.count(F.lit(1)).alias("together"))
-    strong = together.where(F.col("together") >= F.lit(min_together))
-    counts_a = per_video.select(F.col("cms_id").alias("video_a"), F.col("_visits").alias("visits_a"))
-    counts_b = per_video.select(F.col("cms_id").alias("video_b"), F.col("_visits").alias("visits_b"))
-    return strong.join(counts_a, "video_a").join(counts_b, "video_b").select(
-        "video_a", "video_b", "together", "visits_a", "visits_b"
+        F.col("_blk").alias("_j"), F.col("cms_id").alias("video_b"), *[F.col(c).alias(f"{c}_b") for c in extra],
     )
+    return left.join(right, ["day", "ip", "_i", "_j"]).where(F.col("video_a") < F.col("video_b"))
 
 
 def co_viewed_videos(access: DataFrame, min_together: int = 5) -> DataFrame:
@@ -63,20 +70,22 @@ def co_viewed_videos(access: DataFrame, min_together: int = 5) -> DataFrame:
     return co_visit_counts(visit_videos(access), min_together)
 
 
-def related_video_recommendations(access: DataFrame, k: int = 10, min_together: int = 2) -> DataFrame:
-    """For each video, up to ``k`` other videos its visitors also watched,
-    scored by cosine similarity of visit sets: together / sqrt(visits_a *
-    visits_b). Pairs seen in fewer than ``min_together`` visits are noise and
-    are not recommended."""
-    pairs = co_visit_counts(visit_videos(access), min_together)
-    score = F.col("together") / F.sqrt(F.col("visits_a").cast("double") * F.col("visits_b"))
-    both_ways = pairs.select(
-        F.col("video_a").alias("cms_id"), F.col("video_b").alias("related_id"), "together", score.alias("score")
-    ).union(
-        pairs.select(
-            F.col("video_b").alias("cms_id"), F.col("video_a").alias("related_id"), "together", score.alias("score")
-        )
-    )
+def related_video_recommendations(access: DataFrame, k: int = 10, cms_type: str = VIDEO) -> DataFrame:
+    """For each video that shares a visit with another, up to ``k`` such videos.
+
+    A video is a vector over visits whose entries are ln(1 + requests), so that
+    repeated requests count, but less and less. ``score`` is the cosine of two
+    vectors and ``together`` the number of visits with both. Rare pairs are kept:
+    for most videos they are all there is."""
+    counts = access.where(F.col("cms_type") == F.lit(cms_type)).groupBy("day", "ip", "cms_id").agg(
+        F.log1p(F.count(F.lit(1))).alias("weight"))
+    length = counts.groupBy("cms_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("_length"))
+    unit = counts.join(length, "cms_id").withColumn("weight", F.col("weight") / F.col("_length"))
+    pairs = _pairs_in_visits(unit).groupBy("video_a", "video_b").agg(
+        F.count(F.lit(1)).alias("together"), F.round(F.sum(F.col("weight_a") * F.col("weight_b")), 12).alias("score"))
+    sides = F.array(F.struct(F.col("video_a").alias("cms_id"), F.col("video_b").alias("related_id")),
+                    F.struct(F.col("video_b").alias("cms_id"), F.col("video_a").alias("related_id")))
+    both_ways = pairs.select("together", "score", F.inline(sides))
     order = Window.partitionBy("cms_id").orderBy(F.col("score").desc(), F.col("together").desc(), "related_id")
     ranked = both_ways.withColumn("rec_rank", F.row_number().over(order))
     return ranked.where(F.col("rec_rank") <= F.lit(k)).select("cms_id", "rec_rank", "related_id", "score", "together")

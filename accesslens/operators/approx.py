@@ -1,7 +1,7 @@
 """Approximate analytics with bounded error and bounded memory per task.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
-merge across partitions, so every group costs a fixed few kilobytes however
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna for quantiles)
+merge across partitions, so every group costs a few kilobytes at most however
 many rows it holds, and a hot group never lands whole in one task.
 """
 
@@ -12,12 +12,13 @@ from accesslens.config import VIDEO
 
 
 
-def approx_distinct_visitors(access: DataFrame, rsd: float = 0.01, cms_type: str = VIDEO) -> DataFrame:
+def approx_distinct_visitors(access: DataFrame, log_size: int = 13, cms_type: str = VIDEO) -> DataFrame:
     """Per day and video: exact requests and an estimate of distinct client
-    addresses (relative standard deviation ``rsd``), never above requests."""
+    addresses, never above requests. Sketches of 2^``log_size`` registers err by
+    about 1 %; those of videos with few visitors hold a short list instead."""
     videos = access.where(F.col("cms_type") == F.lit(cms_type))
     agg = videos.groupBy("day", "cms_id").agg(
-        F.count(F.lit(1)).alias("requests"), F.approx_count_distinct("ip", rsd).alias("visitors")
+        F.count(F.lit(1)).alias("requests"), F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("ip"), log_size)).alias("visitors")
     )
     return agg.withColumn("visitors", F.least(F.col("visitors"), F.col("requests")))
 

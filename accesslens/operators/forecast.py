@@ -1,13 +1,13 @@
 """Next-day demand per video from its recent daily history.
 
-Daily counts are first turned into daily rates: a day that the table covers
-only in part (for example a load cut short after six hours) is scaled up by
-the share of the day's hours that hold any request at all, so it does not
-read as a collapse in demand. The forecast for the day after the last day is
-an exponentially weighted mean of the last ``window`` calendar days' rates
-(days without requests count as 0), with weights normalised to sum to 1.
+The forecast is an exponentially weighted mean of the last ``window`` complete
+days' requests. A day with less than half of the median day's requests counts as
+loaded only in part. It says little about a whole day's demand, so it is left out
+instead of being scaled up. Complete days on which a video had no request count as 0.
 """
 
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,28 +16,27 @@ from accesslens.operators.history import day_number
 
 
 def video_demand_forecast(access: DataFrame, window: int = 7, alpha: float = 0.3, cms_type: str = VIDEO) -> DataFrame:
-    """``cms_id, forecast_day, forecast, last_day_times, mean_times`` for
-    every video seen in the last ``window`` days."""
+    """``cms_id, forecast_day, forecast, last_day_times, mean_times`` for every
+    video requested in the last ``window`` complete days. ``forecast_day`` follows
+    the last day with any request; ``last_day_times`` belongs to the last complete
+    day. Without dated rows the result is empty."""
     dated = access.withColumn("_d", day_number(F.col("day"))).where(F.col("_d").isNotNull())
-    coverage = dated.groupBy("_d").agg(
-        (F.countDistinct(F.substring("time", 12, 2)) / F.lit(24.0)).alias("_coverage")
-    )
-    last = dated.agg(F.max("_d")).first()[0]
-    if last is None:
+    # one row per calendar day: a few thousand after years of history
+    days = sorted(tuple(row) for row in dated.groupBy("_d").count().collect())
+    if not days:
         return access.sparkSession.createDataFrame(
             [], "cms_id bigint, forecast_day string, forecast double, last_day_times bigint, mean_times double"
         )
-    recent = dated.where((F.col("_d") > F.lit(last - window)) & (F.col("cms_type") == F.lit(cms_type)))
-    daily = recent.groupBy("cms_id", "_d").agg(F.count(F.lit(1)).alias("times")).join(coverage, "_d")
-    weights = [alpha * (1 - alpha) ** age for age in range(window)]
-    total = sum(weights)
-    age = F.lit(last) - F.col("_d")
-    weight = F.element_at(F.array(*[F.lit(w / total) for w in weights]), (age + 1).cast("int"))
-    rate = F.col("times") / F.greatest(F.col("_coverage"), F.lit(1.0 / 24))
+    typical = median(n for _, n in days)
+    recent = [d for d, n in days if 2 * n >= typical][-window:][::-1]
+    total = sum((1 - alpha) ** age for age in range(len(recent)))
+    weights = F.create_map(*[F.lit(x) for age, d in enumerate(recent) for x in (d, (1 - alpha) ** age / total)])
+    videos = dated.where(F.col("_d").isin(recent) & (F.col("cms_type") == F.lit(cms_type)))
+    daily = videos.groupBy("cms_id", "_d").agg(F.count(F.lit(1)).alias("times"))
     per_video = daily.groupBy("cms_id").agg(
-        F.sum(weight * rate).alias("forecast"),
-        F.sum(F.when(age == 0, F.col("times")).otherwise(F.lit(0))).alias("last_day_times"),
-        (F.sum("times") / F.lit(float(window))).alias("mean_times"),
+        F.sum(weights[F.col("_d")] * F.col("times")).alias("forecast"),
+        F.sum(F.when(F.col("_d") == F.lit(recent[0]), F.col("times")).otherwise(F.lit(0))).alias("last_day_times"),
+        (F.sum("times") / F.lit(float(len(recent)))).alias("mean_times"),
     )
-    next_day = F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), F.lit(last + 1)), "yyyyMMdd")
+    next_day = F.date_format(F.date_from_unix_date(F.lit(days[-1][0] + 1)), "yyyyMMdd")
     return per_video.select("cms_id", next_day.alias("forecast_day"), "forecast", "last_day_times", "mean_times")

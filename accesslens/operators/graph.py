@@ -101,8 +101,12 @@ def pagerank(
 
 
 def video_transition_rank(edges: DataFrame) -> DataFrame:
-    """``cms_id, score, in_weight`` for every video in a transition edge."""
+    """``cms_id, score, in_weight`` for every video in a transition edge. The
+    edges are computed once, for the scores and for the incoming weights."""
+    held: list = []
+    edges = _cut(edges, held)
     scores = pagerank(edges)
+    held.pop().unpersist()
     incoming = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
     return scores.join(incoming, "node", "left").select(
         F.col("node").alias("cms_id"),

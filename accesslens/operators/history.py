@@ -95,6 +95,22 @@ def new_vs_returning_visitors(access: DataFrame) -> DataFrame:
     return per_day.withColumn("returning", F.col("visitors") - F.col("new_visitors"))
 
 
+def visitor_retention(access: DataFrame) -> DataFrame:
+    """Of the addresses first seen on ``cohort_day``, how many were seen again
+    ``days_since`` calendar days later. Rows whose day is not a real date in
+    eight digits are left out; a day on which none of a cohort came has no row."""
+    dated = access.where(F.col("day").rlike(r"^[0-9]{8}\z")).select("ip", day_number(F.col("day")).alias("_d"))
+    visits = dated.where(F.col("_d").isNotNull()).distinct()
+    since_first = visits.withColumn("_first", F.min("_d").over(Window.partitionBy("ip")))
+    returned = since_first.groupBy("_first", (F.col("_d") - F.col("_first")).alias("days_since")).agg(
+        F.count(F.lit(1)).alias("returned"))
+    # one row per cohort and day remains; everyone is there on day 0
+    size = F.max(F.when(F.col("days_since") == 0, F.col("returned"))).over(Window.partitionBy("_first"))
+    return returned.withColumn("cohort_size", size).select(
+        F.date_format(F.date_from_unix_date("_first"), "yyyyMMdd").alias("cohort_day"), "days_since", "cohort_size",
+        "returned", (F.col("returned") / F.col("cohort_size")).alias("retention"))
+
+
 # The history queries restated in portable SQL (DuckDB dialect).
 STORED_DAILY_VIDEO_VIEWS_SQL = """
 SELECT day, cms_id, count(*) AS times, CAST(sum(traffic) AS BIGINT) AS traffics
@@ -136,3 +152,14 @@ SELECT day, count(*) AS visitors, count(*) FILTER (WHERE day = first_day) AS new
        count(*) - count(*) FILTER (WHERE day = first_day) AS returning
 FROM v JOIN f USING (ip) GROUP BY day
 """
+VISITOR_RETENTION_SQL = """
+WITH v AS (
+  SELECT DISTINCT ip, try_strptime(day, '%Y%m%d')::DATE AS d FROM access_history
+  WHERE regexp_full_match(day, '[0-9]{8}') AND try_strptime(day, '%Y%m%d') IS NOT NULL
+),
+f AS (SELECT ip, min(d) AS c FROM v GROUP BY ip),
+s AS (SELECT c, count(*) AS cohort_size FROM f GROUP BY c)
+SELECT strftime(c, '%Y%m%d') AS cohort_day, CAST(d - c AS INTEGER) AS days_since, cohort_size,
+       count(*) AS returned, count(*) / cohort_size AS retention
+FROM v JOIN f USING (ip) JOIN s USING (c) GROUP BY c, d, cohort_size
+"""

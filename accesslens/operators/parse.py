@@ -67,9 +67,16 @@ def day_prefilter(lines: DataFrame, day: str) -> DataFrame:
     return lines.where(head == F.lit(day))
 
 
-def accepted_lines(lines: DataFrame, prefix: str = SITE_PREFIX, keep: tuple = ()) -> DataFrame:
-    """Accepted lines with the access columns except ``city``, plus ``keep``."""
+def accepted_lines(
+    lines: DataFrame, prefix: str = SITE_PREFIX, keep: tuple = (), day: str | None = None
+) -> DataFrame:
+    """Accepted lines with the access columns except ``city``, plus ``keep``;
+    with ``day`` only those of that day key."""
+    if day is not None:
+        lines = day_prefilter(lines, day)
     parsed = classify_lines(lines, prefix).where(F.col("reason").isNull())
+    if day is not None:
+        parsed = parsed.where(F.col("day") == F.lit(day))
     return parsed.select(*[c for c in ACCESS_COLUMNS if c != "city"], *keep)
 
 
@@ -89,12 +96,7 @@ def parse_access_log(
     """
     from accesslens.operators.geo import enrich_ip_city
 
-    if day is not None:
-        lines = day_prefilter(lines, day)
-    accepted = accepted_lines(lines, prefix, keep)
-    if day is not None:
-        accepted = accepted.where(F.col("day") == F.lit(day))
-    located = enrich_ip_city(accepted, ranges, validate=validate)
+    located = enrich_ip_city(accepted_lines(lines, prefix, keep, day), ranges, validate=validate)
     return located.select(*ACCESS_COLUMNS, *keep)
 
 

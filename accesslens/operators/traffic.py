@@ -94,20 +94,25 @@ def distinct_visitors_per_video(access: DataFrame, cms_type: str = VIDEO) -> Dat
     return per_ip.groupBy("day", "cms_id").agg(F.sum("n").alias("requests"), F.count(F.lit(1)).alias("visitors"))
 
 
-def traffic_percentiles(access: DataFrame, percents: tuple = (50, 95, 99)) -> DataFrame:
+def traffic_percentiles(access: DataFrame, percents: tuple = (50, 95, 99), bucket_bytes: int = 1 << 16) -> DataFrame:
     """Exact nearest-rank percentiles of bytes per request by content type.
 
     The p-th percentile of n sorted values is the value at 1-based position
     ceil(p*n/100). Rows are first reduced to a histogram of (type, bytes)
-    counts; a running count over that histogram locates each position, so
-    only distinct byte values per type are ever sorted.
+    counts. Its values are cut into buckets of ``bucket_bytes``: a running count
+    over the buckets of a type, and one over the values of each bucket, locate
+    every position without sorting all values of a type in one task.
     """
-    hist = access.groupBy("cms_type", "traffic").agg(F.count(F.lit(1)).alias("c"))
+    hist = access.groupBy("cms_type", "traffic").agg(F.count(F.lit(1)).alias("c")).withColumn(
+        "bucket", F.floor(F.col("traffic") / F.lit(bucket_bytes)))
+    upto = (Window.unboundedPreceding, Window.currentRow)
     by_type = Window.partitionBy("cms_type")
-    running = by_type.orderBy("traffic").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(
-        "cms_type", "traffic", F.sum("c").over(running).alias("cum"), F.sum("c").over(by_type).alias("n")
-    )
+    buckets = hist.groupBy("cms_type", "bucket").agg(F.sum("c").alias("in_bucket")).select(
+        "cms_type", "bucket", F.sum("in_bucket").over(by_type).alias("n"),
+        (F.sum("in_bucket").over(by_type.orderBy("bucket").rowsBetween(*upto)) - F.col("in_bucket")).alias("below"))
+    in_bucket = Window.partitionBy("cms_type", "bucket").orderBy("traffic").rowsBetween(*upto)
+    cum = hist.join(buckets, ["cms_type", "bucket"]).select(
+        "cms_type", "traffic", "n", (F.col("below") + F.sum("c").over(in_bucket)).alias("cum"))
     picks = [
         F.min(F.when(F.col("cum") >= F.expr(f"(n * {p} + 99) div 100"), F.col("traffic"))).alias(f"p{p}")
         for p in percents

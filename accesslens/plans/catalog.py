@@ -33,6 +33,13 @@ def _parsed(spark: SparkSession, tables_dir: str, day: str | None = None, keep:
     return parse.parse_access_log(log_lines(spark, tables_dir), ip_ranges(spark, tables_dir), SITE_PREFIX, keep, day)
 
 
+def _requests(spark: SparkSession, tables_dir: str, day: str | None = None, keep: tuple = ()) -> DataFrame:
+    """The access table without cities, for queries that use none. An unusable
+    range table still raises an error, as it does for every other query."""
+    geo.assert_valid_ranges(ip_ranges(spark, tables_dir))
+    return parse.accepted_lines(log_lines(spark, tables_dir), SITE_PREFIX, keep, day)
+
+
 def _video_slice(spark: SparkSession, tables_dir: str, day: str) -> DataFrame:
     return slices.filter_day_video(_parsed(spark, tables_dir, day), day)
 
@@ -76,7 +83,7 @@ def validate_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ip_range_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return geo.ip_range_hits(_parsed(spark, tables_dir), ip_ranges(spark, tables_dir))
+    return geo.ip_range_hits(parse.accepted_lines(log_lines(spark, tables_dir)), ip_ranges(spark, tables_dir))
 
 
 # --- one day's slices and reports ---------------------------------------
@@ -91,15 +98,15 @@ def filter_day_video(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY
 
 
 def video_views(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.video_views(_video_slice(spark, tables_dir, day))
+    return reports.video_views(slices.filter_day_video(_requests(spark, tables_dir, day), day))
 
 
 def video_views_sql(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.video_views_sql(spark, _parsed(spark, tables_dir), day)
+    return reports.video_views_sql(spark, _requests(spark, tables_dir, day), day)
 
 
 def video_traffic(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
-    return reports.video_traffic(_video_slice(spark, tables_dir, day))
+    return reports.video_traffic(slices.filter_day_video(_requests(spark, tables_dir, day), day))
 
 
 def city_content_views(spark: SparkSession, tables_dir: str, day: str = REPORT_DAY) -> DataFrame:
@@ -149,11 +156,11 @@ def city_top_videos_all_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_content_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.daily_content_mix(_parsed(spark, tables_dir))
+    return traffic.daily_content_mix(_requests(spark, tables_dir))
 
 
 def hourly_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.hourly_requests(_parsed(spark, tables_dir))
+    return traffic.hourly_requests(_requests(spark, tables_dir))
 
 
 def city_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,27 +176,27 @@ def top_ips_by_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def heavy_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.heavy_ips(_parsed(spark, tables_dir))
+    return traffic.heavy_ips(_requests(spark, tables_dir))
 
 
 def distinct_visitors_per_video(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.distinct_visitors_per_video(_parsed(spark, tables_dir))
+    return traffic.distinct_visitors_per_video(_requests(spark, tables_dir))
 
 
 def traffic_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.traffic_percentiles(_parsed(spark, tables_dir))
+    return traffic.traffic_percentiles(_requests(spark, tables_dir))
 
 
 def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_visitors(_parsed(spark, tables_dir))
+    return approx.approx_distinct_visitors(_requests(spark, tables_dir))
 
 
 def approx_traffic_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_traffic_quantiles(_parsed(spark, tables_dir))
+    return approx.approx_traffic_quantiles(_requests(spark, tables_dir))
 
 
 def approx_heavy_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_heavy_videos(_parsed(spark, tables_dir))
+    return approx.approx_heavy_videos(_requests(spark, tables_dir))
 
 
 # --- history of the stored access table ----------------------------------
@@ -219,6 +226,10 @@ def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame
     return history.new_vs_returning_visitors(access_history(spark, tables_dir))
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.visitor_retention(access_history(spark, tables_dir))
+
+
 # --- data quality ----------------------------------------------------------
 
 
@@ -235,7 +246,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.late_arrivals_by_day(_parsed(spark, tables_dir, keep=("file_name", "arrived")))
+    return quality.late_arrivals_by_day(_requests(spark, tables_dir, keep=("file_name", "arrived")))
 
 
 def reconcile_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,23 +257,23 @@ def reconcile_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sessionize_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sessions.sessionize_visits(_parsed(spark, tables_dir))
+    return sessions.sessionize_visits(_requests(spark, tables_dir))
 
 
 def video_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.video_transition_rank(sessions.transition_edges(_parsed(spark, tables_dir)))
+    return graph.video_transition_rank(sessions.transition_edges(_requests(spark, tables_dir)))
 
 
 def co_viewed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return affinity.co_viewed_videos(_parsed(spark, tables_dir))
+    return affinity.co_viewed_videos(_requests(spark, tables_dir))
 
 
 def related_video_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return affinity.related_video_recommendations(_parsed(spark, tables_dir))
+    return affinity.related_video_recommendations(_requests(spark, tables_dir))
 
 
 def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.visitor_segments(_parsed(spark, tables_dir))
+    return segments.visitor_segments(_requests(spark, tables_dir))
 
 
 def video_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ CASES = [
     (catalog.video_rank_movement, history.VIDEO_RANK_MOVEMENT_SQL, False),
     (catalog.first_seen_content, history.FIRST_SEEN_CONTENT_SQL, False),
     (catalog.new_vs_returning_visitors, history.NEW_VS_RETURNING_SQL, False),
+    (catalog.visitor_retention, history.VISITOR_RETENTION_SQL, False),
     (catalog.dedupe_access_lines, quality.DEDUPE_ACCESS_LINES_SQL, False),
     (catalog.file_quality, quality.FILE_QUALITY_SQL, False),
     (catalog.reject_summary, quality.REJECT_SUMMARY_SQL, False),
