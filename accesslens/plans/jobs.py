@@ -8,6 +8,7 @@ Each job takes its paths, the site prefix and the range table as arguments.
 """
 
 import argparse
+import json
 import re
 import sys
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from accesslens.config import DAY_PATTERN, SITE_PREFIX, VIDEO
 from accesslens.operators import reports
 from accesslens.operators.parse import accepted_lines, parse_access_log, reject_malformed_lines
+from accesslens.functions.serverlog import tab_separated
 from accesslens.schema import LOG_LINES, REJECTS
 from accesslens.sources.text_logs import scan_log_text
 from accesslens.sources.stored import (
@@ -151,6 +153,15 @@ def reload_access_day(lines: DataFrame, ranges: DataFrame, table: str, day: str,
     replace_access_day(parse_access_log(lines, ranges, prefix, day=day), table, day)
 
 
+def clean_server_log(raw: DataFrame, output: str, site: str = SITE_PREFIX) -> None:
+    """Write a web server's log lines (``value``) as text under ``output``: cleaned
+    ones to ``kind=clean``, which ``log_to_parquet`` reads, and all others unchanged
+    to ``kind=rejected``. One pass; fails if ``output`` exists."""
+    clean = tab_separated(F.col("value"), site)
+    raw.select(F.coalesce(clean, "value").alias("value"), F.when(clean.isNull(), "rejected").otherwise("clean").alias("kind")).write.partitionBy(
+        "kind").text(output)
+
+
 def incremental_log_load(
     spark: SparkSession,
     lines: DataFrame,
@@ -198,6 +209,7 @@ def _usage(parser: argparse.ArgumentParser, message: str) -> None:
 
 def main(argv=None) -> None:
     from accesslens.session import build_session
+    from accesslens.sources.jdbc import JdbcReportStore
     from accesslens.sources.report_store import FileReportStore
 
     parser = argparse.ArgumentParser(prog="accesslens.plans.jobs")
@@ -213,23 +225,33 @@ def main(argv=None) -> None:
     p2 = sub.add_parser("daily-reports")
     p2.add_argument("lines")
     p2.add_argument("ranges")
-    p2.add_argument("report_root")
+    p2.add_argument("reports", help="folder of the report tables, or a database address that starts with jdbc:")
     p2.add_argument("day")
     p2.add_argument("--format", default="parquet", choices=["parquet", "text"])
     p2.add_argument("--prefix", default=SITE_PREFIX)
+    p2.add_argument("--database-options", metavar="FILE", help=(
+        'JSON for a database: {"properties": {"driver": ..., "user": ..., "password": ...}, '
+        '"tables": {"views": ..., "traffic": ..., "city_top": ...}, "columns": {"cms_id": "cmsId"}}'))
     args = parser.parse_args(argv)
     if args.job == "daily-reports":
         try:
             require_day(args.day)
         except ValueError as error:
             _usage(parser, str(error))
+        if args.reports.startswith("jdbc:") and not args.database_options:
+            _usage(parser, "a database needs --database-options")
     spark = build_session(f"accesslens-{args.job}")
     ranges = spark.read.parquet(args.ranges)
     lines = read_lines(spark, args.lines, args.format)
     if args.job == "log-to-parquet":
         log_to_parquet(lines, ranges, args.output, args.rejects, args.prefix, "overwrite" if args.overwrite else "errorifexists")
     else:
-        daily_reports(lines, ranges, args.day, FileReportStore(spark, args.report_root), args.prefix)
+        if args.reports.startswith("jdbc:"):
+            with open(args.database_options, encoding="utf-8") as options:
+                store = JdbcReportStore(spark, args.reports, **json.load(options))
+        else:
+            store = FileReportStore(spark, args.reports)
+        daily_reports(lines, ranges, args.day, store, args.prefix)
 
 
 if __name__ == "__main__":

@@ -62,3 +62,8 @@ def replace_access_day(access_day: DataFrame, path: str, day: str) -> None:
     require_day(day)
     table = access_tables(access_day.sparkSession, path)
     table.publish({"access": table.write("access", access_day.where(F.col("day") == F.lit(day)))}, replaced=[day])
+
+
+def compact_access_table(spark: SparkSession, path: str) -> list[str]:
+    """Merge the small files that loads have left in each day; see ``versions``."""
+    return access_tables(spark, path).compact("access")

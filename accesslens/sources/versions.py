@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -61,11 +63,15 @@ class VersionedTables:
         rows.select(*self.schemas[table].fieldNames()).write.partitionBy("day").parquet(folder)
         return {name: run for name in self._names(folder) if name.startswith("day=")}
 
-    def publish(self, written: dict[str, dict[str, str]], replaced: list[str] | None = (), load: tuple | None = None) -> None:
+    def publish(self, written: dict[str, dict[str, str]], replaced: list[str] | None = (), load: tuple | None = None,
+                based_on: int | None = None) -> None:
         """Adds what ``write`` returned, by table, after emptying the days
         ``replaced`` in these tables; None empties all days. ``load`` is a loader
-        and its marker. Fails if another writer published meanwhile."""
+        and its marker. Fails if another writer published meanwhile; with ``based_on``
+        also if one did since the list of that number."""
         number, state = self._latest()
+        if based_on not in (None, number):
+            raise RuntimeError(f"{self.root} has changed since list {based_on}")
         for table, folders in written.items():
             days = state["days"].setdefault(table, {})
             for day in list(days) if replaced is None else [f"day={d}" for d in replaced]:
@@ -85,9 +91,33 @@ class VersionedTables:
 
     def read(self, table: str, day: str | None = None) -> DataFrame:
         """The table as last published, or one day of it; only that day's files are listed."""
-        schema, folder = self.schemas[table], f"{self.root}/{table}"
         days = self._latest()[1]["days"].get(table, {})
-        paths = [f"{folder}/{run}/{d}" for d, runs in days.items() for run in runs if day is None or d == f"day={day}"]
+        return self._read(table, {d: runs for d, runs in days.items() if day is None or d == f"day={day}"})
+
+    def _read(self, table: str, days: dict[str, list[str]]) -> DataFrame:
+        schema, folder = self.schemas[table], f"{self.root}/{table}"
+        paths = [f"{folder}/{run}/{d}" for d, runs in days.items() for run in runs]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*schema.fieldNames())
+
+    def compact(self, table: str, file_bytes: int = 256 << 20) -> list[str]:
+        """Merges the files of every day that has more than one for each full
+        ``file_bytes``. Contents stay the same, and readers see a day's old or new
+        files. Returns the folder names of the merged days."""
+        number, state = self._latest()
+        days = state["days"].get(table, {})
+        wanted = {}
+        for day, runs in days.items():
+            found = [s for run in runs for s in self._files().listStatus(self._path(f"{self.root}/{table}/{run}/{day}"))]
+            sizes = [s.getLen() for s in found if s.getPath().getName().endswith(".parquet")]
+            pieces = max(1, sum(sizes) // file_bytes)
+            if len(sizes) > pieces:
+                wanted[day] = pieces
+        if wanted:
+            rows = self._read(table, {day: days[day] for day in wanted})
+            large = [x for day, n in wanted.items() if n > 1 for x in (unquote(day[4:]), n)]
+            pieces = F.coalesce(F.create_map(*map(F.lit, large))[F.col("day")], F.lit(1)) if large else F.lit(1)
+            merged = rows.repartition("day", F.pmod(F.xxhash64(*rows.columns), pieces))
+            self.publish({table: self.write(table, merged)}, [day[4:] for day in wanted], based_on=number)
+        return sorted(wanted)
