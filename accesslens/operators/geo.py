@@ -190,7 +190,11 @@ def locate(
     """
     index = index or build_range_index(ranges, validate=validate)
     ipn = ipv4_number(F.col(ip_col))
-    keyed = df.select("*", ipn.alias("_ipn"), F.shiftright(ipn, index.bits).alias("_probe_block"))
+    block = F.shiftright(ipn, index.bits)
+    if not index.broadcast:
+        # rows without an IPv4 address match no block: spread them instead of shuffling all to one task
+        block = F.coalesce(block, -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)))
+    keyed = df.select("*", ipn.alias("_ipn"), block.alias("_probe_block"))
     side = F.broadcast(index.blocks) if index.broadcast else index.blocks
     joined = keyed.join(
         side,

@@ -20,21 +20,19 @@ def dedupe_access_lines(lines: DataFrame) -> DataFrame:
 def file_quality(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX, unknown: str = UNKNOWN_CITY) -> DataFrame:
     """Per log file: rows, distinct line numbers, accepted and rejected rows,
     accepted rows with no city, first and last arrival."""
-    classified = classify_lines(lines.select("file_name", "line_no", "arrived", "value"), prefix)
-    accepted = classified.where(F.col("reason").isNull())
-    located = locate(accepted.select("file_name", "line_no", "ip"), ranges)
-    per_line_acc = located.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("acc"), F.count(F.when(F.coalesce(F.col("_range_city"), F.lit(unknown)) == F.lit(unknown), F.lit(1))).alias("unk")
+    accepted = F.col("reason").isNull()
+    classified = classify_lines(lines.select("file_name", "line_no", "arrived", "value"), prefix).select(
+        "file_name", "line_no", "arrived", accepted.alias("ok"), F.when(accepted, F.col("ip")).alias("ip"))
+    placeless = F.coalesce(F.col("_range_city"), F.lit(unknown)) == F.lit(unknown)
+    per_line = locate(classified, ranges).groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("acc"), F.count_if(F.col("ok") & placeless).alias("unk"),
+        F.min("arrived").alias("a0"), F.max("arrived").alias("a1")
     )
-    per_line = classified.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("n"), F.min("arrived").alias("a0"), F.max("arrived").alias("a1")
-    )
-    joined = per_line.join(per_line_acc, ["file_name", "line_no"], "left")
-    out = joined.groupBy("file_name").agg(
+    out = per_line.groupBy("file_name").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
-        F.coalesce(F.sum("acc"), F.lit(0)).cast("bigint").alias("accepted"),
-        F.coalesce(F.sum("unk"), F.lit(0)).cast("bigint").alias("unknown_city"),
+        F.sum("acc").alias("accepted"),
+        F.sum("unk").alias("unknown_city"),
         F.min("a0").alias("first_arrived"),
         F.max("a1").alias("last_arrived"),
     )

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from accesslens.operators import geo
 from accesslens.plans import jobs
 from accesslens.sources import jdbc, stored
 from accesslens.sources.tables import access_history
@@ -74,3 +75,12 @@ def test_database_tables_with_other_column_names(spark):
     assert store.read("views").where("day = '20240501'").first()["times"] == 9
     names = jdbc.read_rows(spark, url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') AS t", properties)
     assert names.count() == 3
+
+
+def test_lookup_by_shuffle_keeps_rows_without_an_address(spark):
+    ranges = spark.createDataFrame([(16777216, 16777471, "A")], "ip_start long, ip_end long, city string")
+    rows = spark.createDataFrame([("1.0.0.7",), ("",), ("::1",), (None,), ("1.0.1.0",)] * 3, "ip string")
+    index = geo.build_range_index(ranges, row_limit=0)
+    assert not index.broadcast
+    got = Counter(tuple(r) for r in geo.locate(rows, ranges, index=index).collect())
+    assert got == {("1.0.0.7", "A"): 3, ("", None): 3, ("::1", None): 3, (None, None): 3, ("1.0.1.0", None): 3}
