@@ -46,6 +46,7 @@ SHINGLE = 5
 PERCENT = 75
 COMMON_SHARE = 0.0003
 BLOCK_BYTES = 64 << 20
+MARK_BITS = 1 << 28
 
 
 def shingle_sets(texts: W.Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -248,6 +249,35 @@ def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(nodes[new]), pa.ListArray.from_arrays(pa.array(ends), pa.array(found[new[doc]]))], names=["node", "set"])
 
 
+def marks(keys: DataFrame) -> np.ndarray:
+    """A bitmap in which the low bits of every ``text_key`` of ``keys`` set one bit. It
+    has at least 16 bits a key, but never more than ``MARK_BITS``, which are 32 MB."""
+    bits = min(MARK_BITS, max(1 << 15, 1 << (16 * keys.count()).bit_length()))
+    at = F.col("text_key").bitwiseAND(F.lit(bits - 1)) + 1  # the bitmap functions count from 1
+    parts = keys.groupBy(F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow().to_pydict()
+    out = np.zeros((bits >> 15, 4096), np.uint8)
+    for part, found in zip(parts["part"], parts["bits"], strict=True):
+        out[part - 1] = np.frombuffer(found, np.uint8)
+    return out.reshape(-1)
+
+
+def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts whose key is in ``keys``. A bitmap of the keys keeps most other texts,
+    and further copies within a task, out of the shuffle; the join makes it exact."""
+    marked = docs.sparkSession.sparkContext.broadcast(marks(keys))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set = set()
+        for batch in batches:
+            key = batch.column("text_key").to_numpy()
+            at = key & (8 * len(marked.value) - 1)
+            hit = marked.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(_unseen(key, hit, seen)))
+
+    return docs.select("text_key", "text").mapInArrow(likely, "text_key long, text string").join(keys, "text_key", "left_semi")
+
+
 def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of nodes ``a, b`` whose sets really link. Only texts that stand
     for a node of some likely pair are read again; one text does for equal sets."""
@@ -258,8 +288,8 @@ def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
     likely = kept(pairs.join(side(nodes, "b", outlined), "b").join(side(nodes, "a", outlined), "a")
                   .mapInArrow(_rule_out, "a long, b long"), "likely-pairs")
     wanted = likely.select(F.col("a").alias("node")).union(likely.select(F.col("b").alias("node"))).distinct()
-    keys = nodes.join(wanted, "node", "left_semi").select("text_key").distinct()
-    sets = kept(docs.join(keys, "text_key", "left_semi").select("text").mapInArrow(_list_sets, "node long, set array<long>")
+    keys = kept(nodes.join(wanted, "node", "left_semi").select("text_key").distinct(), "text-keys")
+    sets = kept(texts_of(docs, keys).select("text").mapInArrow(_list_sets, "node long, set array<long>")
                 .dropDuplicates(["node"]), "shingle-sets")
     both = likely.join(side(sets, "b", {"set": "set"}), "b").join(side(sets, "a", {"set": "set"}), "a")
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a long, b long")

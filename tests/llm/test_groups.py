@@ -50,6 +50,14 @@ def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_texts_of_keeps_every_wanted_text(spark):
+    docs = spark.range(3000).selectExpr("xxhash64(id % 1500) AS text_key", "concat('text ', id % 1500) AS text")
+    keys = docs.where("text LIKE '%7'").select("text_key").distinct()
+    found = near_duplicates.texts_of(docs, keys)
+    assert {r.text for r in found.collect()} == {f"text {i}" for i in range(7, 1500, 10)}
+    assert near_duplicates.texts_of(docs, keys.limit(0)).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(50, 60)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
