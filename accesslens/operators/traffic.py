@@ -66,21 +66,26 @@ def top_ips_by_requests(access: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("day", "ip_rank", "ip", "city", "requests", "traffic")
 
 
-def _day_totals(access: DataFrame) -> DataFrame:
-    return access.groupBy("day").agg(F.count(F.lit(1)).alias("day_rows"))
+def heavy_ips(access: DataFrame, min_share_percent: int = 1, parts: int = 64) -> DataFrame:
+    """Addresses whose requests are at least ``min_share_percent`` percent (1 to 100)
+    of their day's rows: requests, share, distinct content keys and bytes.
 
-
-def heavy_ips(access: DataFrame, min_share_percent: int = 1) -> DataFrame:
-    """Addresses whose requests are at least ``min_share_percent`` percent of
-    their day's rows: requests, share, distinct content keys and bytes."""
+    A day's addresses are dealt into ``parts``. No more than 100 / ``min_share_percent``
+    addresses can be heavy, so that many of the busiest of each part are enough. They
+    carry the part's total along, which saves a second pass over the log.
+    """
     per_key = access.groupBy("day", "ip", "cms_type", "cms_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("traffic").alias("t")
     )
     per_ip = per_key.groupBy("day", "ip").agg(
         F.sum("n").alias("requests"), F.count(F.lit(1)).alias("distinct_ids"), F.sum("t").alias("traffic")
-    )
-    joined = per_ip.join(_day_totals(access), "day")
-    heavy = joined.where(F.col("requests") * 100 >= F.col("day_rows") * min_share_percent)
+    ).withColumn("part", F.pmod(F.xxhash64("ip"), F.lit(parts)))
+    part = Window.partitionBy("day", "part")
+    busiest = per_ip.withColumn("part_rows", F.sum("requests").over(part)).withColumn(
+        "turn", F.row_number().over(part.orderBy(F.col("requests").desc(), "ip"))
+    ).where(F.col("turn") <= F.lit(100 // min_share_percent))
+    day_rows = F.sum(F.when(F.col("turn") == 1, F.col("part_rows"))).over(Window.partitionBy("day"))
+    heavy = busiest.withColumn("day_rows", day_rows).where(F.col("requests") * 100 >= F.col("day_rows") * min_share_percent)
     return heavy.select(
         "day", "ip", "requests", "distinct_ids", "traffic",
         (F.col("requests").cast("double") / F.col("day_rows")).alias("share"),

@@ -70,3 +70,9 @@ def test_segments_separate_different_visitors(spark):
 def test_queries_without_a_city_look_none_up(spark, data_root, query):
     plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("query", [catalog.heavy_ips, catalog.file_quality])
+def test_log_is_scanned_once(spark, data_root, query):
+    plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("access_lines.parquet") == 1
