@@ -1,22 +1,25 @@
 """Log probabilities of texts under a probabilistic suffix tree over words.
 
 The root predicts a word by its add-one frequency among all training words. A
-context of one or two preceding words becomes a node of the tree if it makes up at
-least ``MIN_SHARE`` of the training text and if the words after it differ from what
-the shorter context predicts, measured by divergence and beyond chance. A word is
-scored at the node with the longest suffix of the words before it. A node lists its
-frequent successors; what it leaves of the probability, and a little more, goes to
-all other words in the proportions of its parent. Every text ends with an end token.
-
-The tree has at most 1 / ``MIN_SHARE`` nodes and successors per depth, whatever the
-corpus holds, and is sent to all tasks. The word counts have no such bound. They
-stay distributed: texts are packed into blocks, each block sends one row per
-different word, and gets back the corpus counts of just these words.
+context of one or two preceding words becomes a node of the tree if it occurs at
+least ``MIN_COUNT`` times and if the words after it differ from what the shorter
+context predicts, measured by divergence and beyond chance. A word is scored at the
+node with the longest suffix of the words before it. A node lists the successors
+that occur ``MIN_COUNT`` times after it; what it leaves of the probability, and a
+little more, goes to all other words in the proportions of its parent. Every text
+ends with an end token.
+
+The tree grows with the corpus, as the word counts do, and both stay distributed:
+texts are packed into blocks, each block sends one row per different word or run of
+words, and gets back just the counts and nodes that it needs. A run can only be
+frequent if the runs within it are, so bitmaps of the frequent ones keep most others
+out of the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm import words as W
+from accesslens.llm.near_duplicates import marks
 from accesslens.llm.splits import held_out
 from accesslens.llm.tables import documents, kept
 
 FOLDS = 7
 DEPTH = 2
-MIN_SHARE = 3e-5
 MIN_COUNT = 20
 #: Nats per occurrence by which a context must differ from its parent.
 MIN_DIVERGENCE = 0.02
@@ -82,37 +85,27 @@ def _flat(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
     return batch.column(name)[row].values.to_numpy(zero_copy_only=False)
 
 
+def _joined(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Hash of a run of words, from those of the run without its last and without its first word."""
+    return W.mixed(context * np.uint64(0x9E3779B97F4A7C15) + suffix)
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[np.uint64(0)], values[:-1]])
+
+
 def grams(hashes: np.ndarray, depth: int) -> list[np.ndarray]:
     """Hashes of the last 1, 2, ... ``depth`` + 1 words up to each position."""
     out = [hashes]
     for _ in range(depth):
-        before = np.concatenate([[np.uint64(0)], out[-1][:-1]])
-        out.append(W.mixed(before * np.uint64(0x9E3779B97F4A7C15) + hashes))
+        out.append(_joined(_before(out[-1]), out[-1]))
     return out
 
 
-class Tree:
-    """Nodes and successors of the suffix tree, by the hashes of their words.
-
-    Each level holds sorted arrays: contexts with the factor for words they do not
-    list, and listed contexts with one more word with that word's probability."""
-
-    def __init__(self, total: int, different: int):
-        self.total, self.different = total, different
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def probabilities(self, grams: list[np.ndarray], place: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Of each word, given ``place``, its position within its text, and
-        ``counts``, its corpus count."""
-        p = (counts + 1) / (self.total + self.different + 1)
-        for depth, (nodes, others, successors, listed) in enumerate(self.levels, 1):
-            context = np.concatenate([[np.uint64(0)], grams[depth - 1][:-1]])
-            at, known = _find(nodes, context)
-            rows = np.flatnonzero(known & (place >= depth))
-            p[rows] *= others[at[rows]]
-            after, seen = _find(successors, grams[depth][rows])
-            p[rows[seen]] = listed[after[seen]]
-        return p
+def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bit of each key is set; it is for all keys that made the bitmap."""
+    at = keys.view(np.int64) & (8 * len(bitmap) - 1)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,63 +115,73 @@ def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, ordered[at] == values
 
 
-def _sorted(table: pa.Table, key: str, *values: str) -> list[np.ndarray]:
-    keys = table[key].to_numpy().view(np.uint64)
+def _sorted(table: pa.Table, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the rows that have the value, by key."""
+    table = table.filter(table[value].is_valid())
+    keys = table["gram"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return [keys[order], *(table[v].to_numpy()[order] for v in values)]
+    return keys[order], table[value].to_numpy()[order]
 
 
 def _places(length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
 
 
-def grown(blocks: DataFrame, counts: DataFrame, total: int, different: int) -> Tree:
-    """The suffix tree of the training documents in ``blocks``. ``counts`` has the
-    corpus count ``total`` of every ``word``."""
-    spark = blocks.sparkSession
-    tree, least = Tree(total, different), max(MIN_COUNT, MIN_SHARE * total)
-    # words frequent enough for a node or a successor: at most 1 / MIN_SHARE
-    words, counted = _sorted(counts.where(F.col("total") >= least).toArrow(), "word", "total")
-    contexts, sizes = words, counted
+def _successors(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
+    """``context, suffix, n, gram``: the runs of ``depth`` + 1 words that occur at least
+    ``MIN_COUNT`` times in training documents. ``frequent`` has the shorter runs that do."""
+    shared = blocks.sparkSession.sparkContext.broadcast(marks(frequent.select(F.col("gram").alias("text_key"))))
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                length = _flat(batch, "length", row)
+                word = _flat(batch, "word", row).view(np.uint64)
+                suffix = grams(word[_flat(batch, "token", row)], depth - 1)[-1]
+                known = _marked(shared.value, suffix)
+                use = np.flatnonzero(known & np.roll(known, 1) & (_places(length) >= depth)
+                                     & np.repeat(_flat(batch, "training", row), length))
+                context, suffix = suffix[use - 1], suffix[use]
+                _, first, n = np.unique(_joined(context, suffix), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
+                    names=["context", "suffix", "n"])
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix"))
+            yield batch.append_column("gram", pa.array(_joined(context, suffix).view(np.int64)))
+
+    return blocks.select("training", "length", "token", "word").mapInArrow(runs, "context long, suffix long, n long").groupBy(
+        "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT).mapInArrow(
+        named, "context long, suffix long, n long, gram long")
+
+
+def grown(blocks: DataFrame, counts: DataFrame, total: int, different: int) -> DataFrame:
+    """The suffix tree of the training documents in ``blocks``: ``gram, others, p``.
+    ``counts`` has the corpus count ``total`` of every ``word``.
+
+    A node has ``others``, the factor for words that it does not list; a node with one
+    more word that it lists has ``p``, that word's probability."""
+    frequent = counts.where(F.col("total") >= MIN_COUNT).select(
+        F.col("word").alias("gram"), F.col("total").alias("n"), ((F.col("total") + 1) / (total + different + 1)).alias("p"))
+    tree = []
     for depth in range(1, DEPTH + 1):
-        shared = spark.sparkContext.broadcast((tree, words, counted, contexts, sizes))
-
-        def successors(batches: Iterator[pa.RecordBatch], depth: int = depth, shared=shared) -> Iterator[pa.RecordBatch]:
-            tree, words, counted, contexts, sizes = shared.value
-            for batch in batches:
-                for row in range(len(batch)):
-                    length = _flat(batch, "length", row)
-                    hashes = _flat(batch, "word", row).view(np.uint64)[_flat(batch, "token", row)]
-                    own = grams(hashes, depth)
-                    place = _places(length)
-                    context = np.concatenate([[np.uint64(0)], own[depth - 1][:-1]])
-                    if not len(words) or not len(contexts):
-                        continue
-                    word, frequent = _find(words, hashes)
-                    node, known = _find(contexts, context)
-                    use = np.flatnonzero(frequent & known & (place >= depth) & np.repeat(_flat(batch, "training", row), length))
-                    key, first, n = np.unique(own[depth][use], return_index=True, return_counts=True)
-                    # what the shorter context says about the word is the same wherever it stands
-                    chosen = use[first]
-                    parent = tree.probabilities(own, place, np.where(frequent, counted[word], 0))[chosen]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(context[chosen].view(np.int64)), pa.array(key.view(np.int64)), pa.array(n),
-                         pa.array(sizes[node[chosen]]), pa.array(parent)], names=["context", "gram", "n", "size", "parent"])
-
-        # a bounded number, as each makes up its share of the text
-        after = kept(blocks.select("training", "length", "token", "word").mapInArrow(
-            successors, "context long, gram long, n long, size long, parent double").groupBy("context", "gram").agg(
-            F.sum("n").alias("n"), F.max("size").alias("size"), F.max("parent").alias("parent")).where(F.col("n") >= least), "successors")
+        after = kept(_successors(blocks, frequent, depth).join(
+            frequent.select(F.col("gram").alias("suffix"), F.col("p").alias("parent")), "suffix").join(
+            frequent.select(F.col("gram").alias("context"), F.col("n").alias("size")), "context"), "successors")
         nodes = kept(after.groupBy("context").agg(
             F.max("size").alias("size"), F.count(F.lit(1)).alias("different"), F.sum("n").alias("known"),
             F.least(F.sum("parent"), F.lit(1 - 1e-9)).alias("expected"),
             F.sum(F.col("n") * F.log(F.col("n") / F.col("size") / F.col("parent"))).alias("gain")).where(_diverges()).select(
             "context", ((F.col("size") - F.col("known") + YIELDED) / (F.col("size") + YIELDED) / (1 - F.col("expected"))).alias("others")), "contexts")
-        listed = after.join(nodes.select("context"), "context", "left_semi").select(
-            "gram", "n", (F.col("n") / (F.col("size") + YIELDED)).alias("p")).toArrow()
-        tree.levels.append((*_sorted(nodes.toArrow(), "context", "others"), *_sorted(listed, "gram", "p")))
-        contexts, sizes = _sorted(listed, "gram", "n")
-    return tree
+        listed = F.col("others").isNotNull()
+        frequent = kept(after.join(nodes, "context", "left").select(
+            "gram", "n", listed.alias("listed"),
+            F.when(listed, F.col("n") / (F.col("size") + YIELDED)).otherwise(F.col("parent")).alias("p")), "runs")
+        tree += [nodes.select(F.col("context").alias("gram"), "others", F.lit(None).cast("double").alias("p")),
+                 frequent.where("listed").select("gram", F.lit(None).cast("double").alias("others"), "p")]
+    return reduce(DataFrame.union, tree)
 
 
 def _diverges() -> Column:
@@ -190,17 +193,48 @@ def _diverges() -> Column:
     return (gain >= MIN_DIVERGENCE * F.col("size")) & (gain >= 2 * F.col("different"))
 
 
-def _scores(tree, base: float):
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        """Scores the documents of one block with the corpus counts of its words."""
+def _wanted(blocks: DataFrame, tree: DataFrame) -> DataFrame:
+    """``block, gram`` for the parts of the tree that each block may need."""
+    shared = blocks.sparkSession.sparkContext.broadcast(marks(tree.select(F.col("gram").alias("text_key"))))
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                own = grams(_flat(batch, "word", row).view(np.uint64)[_flat(batch, "token", row)], DEPTH)
+                place, keys = _places(_flat(batch, "length", row)), []
+                for depth in range(1, DEPTH + 1):
+                    context = _before(own[depth - 1])
+                    use = (place >= depth) & _marked(shared.value, context)
+                    keys += [context[use], own[depth][use & _marked(shared.value, own[depth])]]
+                keys = np.unique(np.concatenate(keys))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), batch.column("block")[row].as_py())), pa.array(keys.view(np.int64))], names=["block", "gram"])
+
+    return blocks.select("block", "length", "token", "word").mapInArrow(wanted, "block long, gram long")
+
+
+def _scores(base: float):
+    def score(block: pa.Table, known: pa.Table) -> pa.Table:
+        """Scores the documents of one block with the corpus counts of its words and
+        its part of the tree."""
         batch = block.combine_chunks().to_batches()[0]
         length, word = _flat(batch, "length", 0).astype(np.int64), _flat(batch, "word", 0).view(np.uint64)
         token = _flat(batch, "token", 0)
+        counted, counts = _sorted(known, "total")
         total = np.zeros(len(word), np.int64)
-        at, _ = _find(word, counts["word"].to_numpy().view(np.uint64))
-        total[at] = counts["total"].to_numpy()
+        at, _ = _find(word, counted)
+        total[at] = counts
         own = total[token]
-        p = tree.value.probabilities(grams(word[token], DEPTH), _places(length), own)
+        p = (own + 1) / base
+        runs, place = grams(word[token], DEPTH), _places(length)
+        nodes, others = _sorted(known, "others")
+        successors, listed = _sorted(known, "p")
+        for depth in range(1, DEPTH + 1):
+            node, found = _find(nodes, _before(runs[depth - 1]))
+            rows = np.flatnonzero(found & (place >= depth))
+            p[rows] *= others[node[rows]]
+            after, seen = _find(successors, runs[depth][rows])
+            p[rows[seen]] = listed[after[seen]]
         starts = np.cumsum(length) - length
         return pa.table({
             "doc_id": batch.column("doc_id")[0].values, "n_tokens": length,
@@ -218,16 +252,16 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     base_score is the log10 probability under the root alone, score under the
     whole tree. Null and empty texts consist of the end token. Repeated rows are
     counted and scored one by one. Without training rows every word is unknown."""
-    spark = docs.sparkSession
     blocks = kept(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
         _blocks, BLOCKS), "text-blocks")
     words = blocks.select("block", F.explode(F.arrays_zip("word", "n")).alias("w")).select("block", "w.word", "w.n")
     counts = kept(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
-    tree = spark.sparkContext.broadcast(grown(blocks, counts, total, different))
-    known = words.select(F.col("block").alias("of"), "word").join(counts, "word")
+    tree = kept(grown(blocks, counts, total, different), "tree")
+    known = words.join(counts, "word").select(F.col("block").alias("of"), F.col("word").alias("gram"), "total").unionByName(
+        _wanted(blocks, tree).join(tree, "gram").select(F.col("block").alias("of"), "gram", "others", "p"), allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
-        _scores(tree, total + different + 1), "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
+        _scores(total + different + 1), "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
         "train_tokens", F.lit(total).cast("long"))
 
 

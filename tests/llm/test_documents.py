@@ -185,6 +185,14 @@ def test_base_scores_and_gain(spark, odd_docs, no_docs):
     assert suffix_tree.scored(odd_docs, F.lit(False)).count() == odd_docs.count()
 
 
+def test_rare_word_pairs_are_learned_from_a_large_corpus(spark):
+    # "right" always follows "left", 30 times among 1.5 million words
+    many = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(passage(0, 500)).alias("text"))
+    pairs = spark.range(-30, 0).select(F.col("id").alias("doc_id"), F.lit("left right").alias("text"))
+    found = suffix_tree.scored(many.union(pairs), F.lit(True)).where("doc_id < 0").collect()
+    assert len(found) == 30 and all(r.score > r.base_score + 4 for r in found)
+
+
 def test_shards_are_even_and_keep_copies(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, f"text {i // 5}") for i in range(1003)], "doc_id long, text string")
     rows = sharding.sharded(docs).collect()
