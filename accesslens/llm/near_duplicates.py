@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from accesslens.llm import words as W
 from accesslens.llm.components import components
-from accesslens.llm.tables import documents, kept
+from accesslens.llm.tables import ROW, documents, kept, numbered
 
 SHINGLE = 5
 PERCENT = 75
@@ -354,7 +354,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group stays, the one with the smallest id, with its
-    columns unchanged. Documents without an id cannot be told apart and go."""
-    first = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group stays, the one with the smallest id, with its columns
+    unchanged. A row without an id stays only where no row of its group has one."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(rows.withColumn("doc_id", F.col(ROW))).select(F.col("doc_id").alias(ROW), "component_id")
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
+    return rows.join(first, ROW, "left_semi").select(*docs.columns)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.llm import words as W
-from accesslens.llm.tables import documents, kept
+from accesslens.llm.tables import ROW, documents, kept, numbered
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50
@@ -143,7 +143,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that ``judged`` keeps, with their columns unchanged.
-    Documents without an id cannot be told apart and are dropped."""
-    good = judged(docs).where("kept").select("doc_id").distinct()
-    return docs.join(good, "doc_id", "left_semi")
+    """The documents that ``judged`` keeps, with their columns unchanged. Each row
+    is kept or dropped by itself, also where ids are missing or repeat."""
+    rows = numbered(docs)
+    good = judged(rows.withColumn("doc_id", F.col(ROW))).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(good, ROW, "left_semi").select(*docs.columns)

@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accesslens.sources.tables import read_table
 
 
+#: Column that ``numbered`` adds.
+ROW = "_row"
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id bigint, text string, lang string, source string, n_chars bigint."""
     return read_table(spark, tables_dir, "documents")
@@ -29,3 +34,9 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a different number in each row, also where rows or ids repeat. It is
+    written once, so that the numbers stay the same however often it is read."""
+    return kept(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")

@@ -5,7 +5,7 @@ import math
 import random
 
 import corpus_pipeline
-from accesslens.llm import near_duplicates, neighbours
+from accesslens.llm import near_duplicates, neighbours, quality
 from accesslens.llm.components import components
 from tests.llm.conftest import passage
 
@@ -90,4 +90,15 @@ def test_pipeline_stages_keep_columns(spark, odd_docs, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == odd_docs.columns
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in packed} == {4, 7, 10}  # 9 repeats itself
+    # 9 repeats itself; 4 is there twice, and one clean text has no id
+    assert sorted(str(r.doc_id) for r in packed) == ["10", "4", "7", "None"]
+
+
+def test_rows_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, passage(0, 80)), (1, "bad"), (1, passage(0, 80)), (1, passage(300, 80)), (None, passage(150, 80)), (None, passage(0, 80))]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string")
+    good = quality.keep_good_documents(spark, docs, "")
+    assert good.count() == 5
+    left = near_duplicates.drop_near_duplicates(spark, good, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in left) == sorted(
+        [("1", passage(0, 80)), ("1", passage(300, 80)), ("None", passage(150, 80))])
