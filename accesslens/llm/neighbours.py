@@ -4,7 +4,8 @@ A tree of centroids is built on a bounded sample and every vector is filed in on
 of its leaves. A query opens leaves best bin first: a priority queue holds the
 branches seen so far, and the one whose centroid is nearest is followed next. How
 many leaves a query opens is calibrated on sample vectors with known neighbours,
-widening until ``RECALL`` is reached.
+widening until ``RECALL`` is reached. Where the opened leaves hold fewer vectors than
+a result needs, the search goes on until they hold enough.
 
 Equal vectors are searched for once, and only as many of their ids as a result can
 hold are compared. Leaves and their visitors are cut into blocks of bounded size
@@ -57,11 +58,12 @@ class Tree:
             waiting += [(child, rows[own == k]) for k, child in enumerate(below) if (own == k).any()]
         return out
 
-    def leaves(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves that a best-bin-first search opens."""
+    def leaves(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves that a best-bin-first search opens, and further
+        ones until they hold ``least`` vectors; ``held`` has the number in each node."""
         near = self.centroids @ query
-        queue, out = [(0.0, 0)], []
-        while queue and len(out) < visits:
+        queue, out, n = [(0.0, 0)], [], 0
+        while queue and (len(out) < visits or n < least):
             _, node = heapq.heappop(queue)
             while below := self.children[node]:
                 below = sorted(below, key=lambda c: -near[c])
@@ -69,6 +71,7 @@ class Tree:
                     heapq.heappush(queue, (-near[other], other))
                 node = below[0]
             out.append(node)
+            n += held[node] if held is not None else 0
         return out
 
 
@@ -181,24 +184,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
                 leaf = index.value[0].file(_unit(batch.column("embedding")))
                 yield batch.append_column("leaf", pa.array(leaf))
 
+    in_leaves = points.mapInArrow(filed, "key long, embedding array<double>, ids array<long>, leaf long")
+    # one row per leaf; the tree has few, whatever the number of vectors
+    sizes = kept(in_leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")), "leaf-sizes")
+    held = np.zeros(len(tree.children), np.int64)
+    for r in sizes.collect():
+        held[r["leaf"]] = r["n"]
+
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, visits = index.value
         for batch in batches:
             if len(batch):
-                leaves = [tree.leaves(q, visits) for q in _unit(batch.column("embedding"))]
+                leaves = [tree.leaves(q, visits, held, k + 1) for q in _unit(batch.column("embedding"))]
                 rows = np.repeat(np.arange(len(batch)), [len(v) for v in leaves])
                 yield batch.take(pa.array(rows)).append_column("leaf", pa.array(np.concatenate(leaves)))
 
-    in_leaves = points.mapInArrow(filed, "key long, embedding array<double>, ids array<long>, leaf long")
     asked = queries.select(F.col("vec_id").cast("long").alias("query_id"), F.xxhash64("embedding").alias("key"))
     visits = points.select("key", "embedding").join(asked.select("key").distinct(), "key", "left_semi").mapInArrow(
         opened, "key long, embedding array<double>, leaf long")
 
-    # one row per leaf; the tree has few, whatever the number of vectors
-    def blocks(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    def blocks(sizes: DataFrame, name: str) -> DataFrame:
+        return sizes.select("leaf", F.ceil(F.col("n") / BLOCK).cast("int").alias(name))
 
-    cut = F.broadcast(kept(blocks(in_leaves, "point_blocks").join(blocks(visits, "query_blocks"), "leaf"), "leaf-blocks"))
+    asking = visits.groupBy("leaf").agg(F.count(F.lit(1)).alias("n"))
+    cut = F.broadcast(kept(blocks(sizes, "point_blocks").join(blocks(asking, "query_blocks"), "leaf"), "leaf-blocks"))
     left = in_leaves.join(cut, "leaf").withColumn("p", F.pmod("key", "point_blocks").cast("int")).withColumn(
         "q", F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)))
     right = visits.join(cut, "leaf").withColumn("q", F.pmod("key", "query_blocks").cast("int")).withColumn(

@@ -83,6 +83,16 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert neighbours.nearest(df.where("vec_id < 0"), df).count() == 0
 
 
+def test_outliers_have_all_their_neighbours(spark):
+    # seven tight clusters, and two vectors far from them that form a leaf of their own
+    draw = random.Random(1)
+    centres = [i % 7 for i in range(420)] + [7, 7]
+    rows = [(i, [float(c == k) + draw.gauss(0, 0.01) for k in range(8)]) for i, c in enumerate(centres)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(df, df.where("vec_id >= 415")).collect()
+    assert {q: sum(r.query_id == q for r in found) for q in range(415, 422)} == dict.fromkeys(range(415, 422), 5)
+
+
 def test_pipeline_stages_keep_columns(spark, odd_docs, tmp_path):
     odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
     docs = odd_docs
