@@ -23,6 +23,7 @@ bounded by that sample.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,10 +41,9 @@ SAMPLE = 20_000
 THRESHOLD = 0.3
 #: Lengths in bytes of the word beginnings that count besides whole words.
 BEGINNINGS = (3, 4, 5, 6, 8)
-#: A feature needs this many toxic documents and preceding words, and as many as
-#: this share of the toxic documents.
+#: A feature needs this many toxic documents and preceding words, and more of both
+#: than chance gives to any of the features.
 MIN_DOCS = 3
-MIN_SHARE = 0.01
 #: Log odds of toxic against clean documents at which each level begins.
 LEVELS = (2.0, 3.0, 4.0, 5.0)
 _TABLE_BITS = 20
@@ -207,15 +207,22 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model:
     first, second = (sample.where(F.col("half") == h).select("text", "toxic") for h in (0, 1))
 
     sizes = {r["toxic"]: r["count"] for r in first.groupBy("toxic").count().collect()}
-    least = max(MIN_DOCS, MIN_SHARE * sizes.get(1, 0))
     ratio = (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)
 
     def odds(toxic: str) -> Column:
         return F.log((F.col(toxic) + 0.5) / (F.col("clean") + 0.5) * ratio)
 
+    def surprise(toxic: str) -> Column:
+        """Chance gives a feature so many toxic documents, among all that have it, with
+        a probability of at most exp(-surprise) (Chernoff's bound)."""
+        share, n = 1 / (1 + ratio), F.col(toxic) + F.col("clean")
+        return F.col(toxic) * F.log(F.col(toxic) / n / share) + F.when(
+            F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - share))).otherwise(0.0)
+
     counted = kept(first.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(
-        (F.col("toxic") >= least) & (odds("toxic") >= LEVELS[0])), "toxicity-features")
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where(F.col("toxic") >= MIN_DOCS), "toxicity-features")
+    beyond_chance = math.log(max(counted.count(), 1))  # less than one of them is expected there by chance
+    counted = counted.where((odds("toxic") >= LEVELS[0]) & (surprise("toxic") >= beyond_chance))
     features = counted.toArrow()["feature"].to_numpy().view(np.uint64)
     maybe = Evidence(features, np.ones(len(features), np.int8))
 
@@ -230,7 +237,8 @@ def trained(docs: DataFrame, labels: DataFrame) -> Model:
 
     varied = first.where("toxic = 1").mapInArrow(settings, "feature long, before long").distinct().groupBy("feature").agg(
         F.count(F.lit(1)).alias("settings"))
-    listed = counted.join(varied, "feature").where(F.col("settings") >= least).select(
+    listed = counted.join(varied, "feature").where(
+        (F.col("settings") >= MIN_DOCS) & (surprise("settings") >= beyond_chance)).select(
         "feature", odds("settings").alias("odds")).where(F.col("odds") >= LEVELS[0]).toArrow()
     evidence = Evidence(listed["feature"].to_numpy().view(np.uint64), np.searchsorted(LEVELS, listed["odds"].to_numpy(), "right"))
 

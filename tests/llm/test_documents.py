@@ -146,6 +146,17 @@ def test_toxic_words_are_found(spark, odd_docs, no_docs):
     assert all(0 <= r.score <= 1 for r in unlearned)
 
 
+def test_toxic_words_of_few_documents_are_found(spark):
+    # "grumbl" stands for a common insult, "zwockel" for one in 0.8 % of the toxic documents
+    def text(i):
+        return f"{passage(i * 7, 8)} {('zwockel' if i % 246 == 0 else 'grumbl') if i % 2 == 0 else ''} {passage(i * 11, 8)} n{i}"
+
+    docs = spark.createDataFrame([(i, text(i), int(i % 2 == 0)) for i in range(9000)], "doc_id long, text string, toxic int")
+    model = toxicity.trained(docs.where("doc_id < 8000"), docs)
+    found = toxicity.scored(docs.where("doc_id >= 8000"), model).join(docs, "doc_id").collect()
+    assert all((r.score >= 0.3) == bool(r.toxic) for r in found)
+
+
 def test_marginals_equal_enumeration():
     import itertools
 
