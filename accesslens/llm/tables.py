@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +41,10 @@ def numbered(df: DataFrame) -> DataFrame:
     """``df`` with a different number in each row, also where rows or ids repeat. It is
     written once, so that the numbers stay the same however often it is read."""
     return kept(df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def vocabulary_file(name: str) -> str:
+    """Content of a tokenizer file, by absolute path or by name in the folder that the
+    environment variable TOKENIZER_DIR gives. Tasks receive the content, not the path."""
+    with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), name), encoding="utf-8") as file:
+        return file.read()
