@@ -33,7 +33,7 @@ from accesslens.llm import words as W
 from accesslens.llm.tables import documents, kept
 from accesslens.sources.tables import read_table
 
-BLOCK_TERMS = 1 << 21
+BLOCK_TERMS = 1 << 20
 ITEM_BYTES = 4 << 20
 #: Paths of terms followed at a time, over all items and ranges.
 PATHS = 1 << 19
@@ -92,9 +92,11 @@ def _spread(x: np.ndarray) -> np.ndarray:
 
 def _block(ids: np.ndarray, doc: np.ndarray, term: np.ndarray, times: np.ndarray, totals: tuple[int, int]) -> dict[str, list]:
     """One row of the index, from the document, hash and number of occurrences of terms."""
-    by_id = np.argsort(ids, kind="stable")
+    lengths = np.zeros(len(ids), np.int64)
+    np.add.at(lengths, doc, times)
+    by_length = np.lexsort((ids, lengths))  # neighbours have similar impacts, and copies lie together
     column = np.empty(len(ids), np.int64)
-    column[by_id] = np.arange(len(ids))
+    column[by_length] = np.arange(len(ids))
     terms, own = np.unique(term, return_inverse=True)
     entry = own * len(ids) + column[doc]
     order = np.argsort(entry)
@@ -103,9 +105,7 @@ def _block(ids: np.ndarray, doc: np.ndarray, term: np.ndarray, times: np.ndarray
     tf, (own, column) = np.add.reduceat(times[order], first), np.divmod(entry[first], len(ids))
 
     n_docs, n_terms = totals
-    lengths = np.zeros(len(ids), np.int64)
-    np.add.at(lengths, column, tf)
-    norms = np.array([10 + 90 * n * n_docs // n_terms for n in lengths.tolist()])
+    norms = np.array([10 + 90 * n * n_docs // n_terms for n in lengths[by_length].tolist()])
     impact = 1_000_000_000 * tf // (1000 * tf + 8 * norms[column])
 
     frequency = np.bincount(own)
@@ -129,7 +129,7 @@ def _block(ids: np.ndarray, doc: np.ndarray, term: np.ndarray, times: np.ndarray
         if not len(live):
             break
     ends = np.concatenate(ends)
-    arrays = {"doc_ids": ids[by_id], "terms": terms, "term_rows": term_row.astype(np.int32), "frequencies": frequency.astype(np.int32),
+    arrays = {"doc_ids": ids[by_length], "terms": terms, "term_rows": term_row.astype(np.int32), "frequencies": frequency.astype(np.int32),
               "masks": np.concatenate(masks), "maxima": np.concatenate(maxima), "rows": row[ends].astype(np.int32), "columns": column[ends].astype(np.int32)}
     return {"height": [height]} | {name: [x.tobytes()] for name, x in arrays.items()}
 
@@ -181,6 +181,18 @@ class Treap:
         self.row, self.column = np.full((2, len(self.masks)), -1, np.int32)
         self.row[self.masks == 0] = np.frombuffer(block["rows"], np.int32)
         self.column[self.masks == 0] = np.frombuffer(block["columns"], np.int32)
+        least, self.least_ids = self.doc_ids, [self.doc_ids]
+        for _ in range(self.height):
+            least = np.minimum(least[::2], np.append(least[1::2], [NO_ID] * (len(least) % 2)))
+            self.least_ids.append(least)
+        self.least_ids.reverse()
+        self.level_start = np.cumsum([0, *map(len, self.least_ids)])
+        self.least_ids = np.concatenate(self.least_ids)
+
+    def least_id(self, level: np.ndarray, column: np.ndarray) -> np.ndarray:
+        """The smallest doc_id in ranges of documents; ``NO_ID`` for those beyond the last."""
+        at = self.level_start[level] + column
+        return np.where(at < self.level_start[level + 1], self.least_ids[np.minimum(at, len(self.least_ids) - 1)], NO_ID)
 
     def rows_of(self, terms: np.ndarray) -> np.ndarray:
         """Grid rows of term hashes; -1 for terms that the block lacks."""
@@ -194,11 +206,11 @@ class Treap:
     def half(self, node: np.ndarray, row: np.ndarray, below: np.ndarray, side: int) -> np.ndarray:
         """The cells under ``node`` on ``row`` in the left or right half of its documents;
         ``below`` is the number of levels under those cells."""
-        quarter = 2 * (row >> below & 1) + side
-        place = self.earlier[self.masks[node], quarter]
-        single = np.where(self.column[node] >> below & 1 == side, node, -1)
+        mask = self.masks[node]
+        place = self.earlier[mask, 2 * (row >> below & 1) + side]
         inner = np.where(place < 0, -1, self.first_child[node] + place)
-        return self.on_row(np.where(node < 0, -1, np.where(self.masks[node] == 0, single, inner)), row)
+        single = np.where(self.column[node] >> below & 1 == side, node, -1)
+        return self.on_row(np.where(mask == 0, single, inner), row)
 
 
 @dataclass
@@ -226,32 +238,33 @@ def descend(treap: Treap, items: np.ndarray, terms: np.ndarray, weights: np.ndar
     have a row for each item; terms of weight 0 are only padding."""
     rows = np.where(weights > 0, treap.rows_of(terms), -1)
     beam = min(MAX_BEAM, max(1, PATHS // rows.size))
-    height, last = treap.height, len(treap.doc_ids) - 1
     own, level, column = np.arange(len(items)), np.zeros(len(items), np.int64), np.zeros(len(items), np.int64)
-    node = treap.on_row(np.where(rows < 0, -1, 0), rows)
-
-    def bound(own: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return np.where(node < 0, 0, weights[own] * treap.maxima[node]).sum(axis=1)
-
-    most = bound(own, node)
+    node = treap.on_row(np.where(rows < 0, -1, 0), rows).astype(np.int32)
+    most = np.where(node < 0, 0, weights * treap.maxima[0]).sum(axis=1)
     while len(own):
-        first_doc = column << (height - level)
-        open_ = (most > 0) & (first_doc <= last)
-        open_ &= best.admits(items[own], most, treap.doc_ids[np.minimum(first_doc, last)])
-        own, level, column, most, node, first_doc = (x[open_] for x in (own, level, column, most, node, first_doc))
-        order = np.lexsort((first_doc, -most, own))
-        place = np.arange(len(own)) - np.searchsorted(own[order], own[order])
+        least_id = treap.least_id(level, column)
+        open_ = np.flatnonzero(best.admits(items[own], most, least_id))
+        order = open_[np.lexsort((least_id[open_], -most[open_], own[open_]))]
+        place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
         now, later = order[place < beam], order[place >= beam]
         parts = [[x[later] for x in (own, level, column, most, node)]]
-        below = height - 1 - level[now]
+        opened = node[now]
+        at, term = np.nonzero(opened >= 0)
+        path, item = opened[at, term], own[now][at]
+        row, weight, below = rows[item, term], weights[item, term], treap.height - 1 - level[now]
         for side in (0, 1):
-            half = treap.half(node[now], rows[own[now]], below[:, None], side)
-            score, at = bound(own[now], half), 2 * column[now] + side
+            cell = treap.half(path, row, below[at], side)
+            held = cell >= 0
+            # sums stay far below 2**53, where floating point is exact
+            score = np.bincount(at[held], weight[held] * treap.maxima[cell[held]], len(now)).astype(np.int64)
+            half = np.full_like(opened, -1)
+            half[at, term] = cell
+            child = 2 * column[now] + side
             found = (below == 0) & (score > 0)
             if found.any():
-                best.add(items[own[now][found]], score[found], treap.doc_ids[at[found]])
-            more = below > 0
-            parts.append([own[now][more], level[now][more] + 1, at[more], score[more], half[more]])
+                best.add(items[own[now][found]], score[found], treap.doc_ids[child[found]])
+            more = (below > 0) & (score > 0)
+            parts.append([own[now][more], level[now][more] + 1, child[more], score[more], half[more]])
         own, level, column, most, node = (np.concatenate(x) for x in zip(*parts, strict=True))
 
 
