@@ -33,7 +33,7 @@ from accesslens.llm import words as W
 from accesslens.llm.tables import documents, kept
 from accesslens.sources.tables import read_table
 
-BLOCK_TERMS = 1 << 20
+BLOCK_TERMS = 1 << 19
 ITEM_BYTES = 4 << 20
 #: Paths of terms followed at a time, over all items and ranges.
 PATHS = 1 << 19
