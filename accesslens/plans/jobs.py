@@ -23,7 +23,7 @@ from accesslens.functions.serverlog import tab_separated
 from accesslens.schema import LOG_LINES, REJECTS
 from accesslens.sources.text_logs import scan_log_text
 from accesslens.sources.stored import (
-    append_load, read_stored_day, replace_access_day, require_day, write_access_table)
+    access_tables, read_stored_day, replace_access_day, require_day, write_access_table)
 
 
 def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -48,11 +48,13 @@ def log_to_parquet(
     """Parse raw lines, locate them and store the access table partitioned by
     day; store rejected lines with their reason beside it.
 
-    Both writes fail when their location already holds data unless ``mode``
+    Nothing is written if one of the locations already holds data, unless ``mode``
     is ``overwrite``. The range table is validated first. The two outputs are
     two passes over the input: the reject pass needs no city lookup, and
     re-reading the lines costs less than caching a full copy of them.
     """
+    if mode == "errorifexists":
+        access_tables(lines.sparkSession, rejects_output).require_new()
     access = parse_access_log(lines, ranges, prefix)
     write_access_table(access, output, mode)
     reject_malformed_lines(lines, prefix).select(*REJECTS.fieldNames()).write.mode(mode).parquet(rejects_output)
@@ -162,46 +164,6 @@ def clean_server_log(raw: DataFrame, output: str, site: str = SITE_PREFIX) -> No
         "kind").text(output)
 
 
-def incremental_log_load(
-    spark: SparkSession,
-    lines: DataFrame,
-    ranges: DataFrame,
-    table: str,
-    rejects: str,
-    state: str,
-    cutoff: str,
-    prefix: str = SITE_PREFIX,
-) -> bool:
-    """Load the lines that arrived after the previous run's cutoff and at or
-    before ``cutoff`` (``yyyy-MM-dd HH:mm:ss``).
-
-    The access table remembers the last cutoff it received and rejected lines go
-    to a ``load=<cutoff>`` folder that a repeated run rewrites, so a run that
-    failed midway can be repeated without duplicates. The cutoff is recorded in
-    ``state`` only after both writes succeed;
-    a cutoff at or before the recorded one is a no-op. Returns whether rows
-    were loaded.
-    """
-    from accesslens.sources.loads import last_cutoff, record_cutoff
-
-    previous = last_cutoff(spark, state)
-    if previous is not None and cutoff <= previous:
-        return False
-    upper = F.lit(cutoff).cast("timestamp_ntz")
-    window = F.col("arrived") <= upper
-    if previous is not None:
-        window = window & (F.col("arrived") > F.lit(previous).cast("timestamp_ntz"))
-    batch = lines.where(window)
-    load_id = cutoff.replace(" ", "T").replace(":", "")
-    append_load(parse_access_log(batch, ranges, prefix), table, "incremental", cutoff)
-    (
-        reject_malformed_lines(batch, prefix).withColumn("load", F.lit(load_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(rejects)
-    )
-    record_cutoff(spark, state, cutoff)
-    return True
-
-
 def _usage(parser: argparse.ArgumentParser, message: str) -> None:
     parser.print_usage(sys.stderr)
     raise SystemExit(f"error: {message}")

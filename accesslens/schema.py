@@ -1,6 +1,7 @@
 """Schemas of the tables the library reads and writes."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     IntegerType,
     LongType,
@@ -8,6 +9,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -46,6 +48,30 @@ ACCESS_COLUMNS = [f.name for f in ACCESS.fields]
 # Lines that failed to parse, with the first rule they broke.
 REJECTS = _fields(("value", StringType()), ("reason", StringType()))
 
+# What is stored of text logs that are loaded by file: requests and rejected lines with
+# their file, and the files as they were when loaded.
+_FILE = StructField("file_name", StringType(), True)
+FILE_ACCESS = StructType([*ACCESS.fields, _FILE])
+FILE_REJECTS = StructType([*REJECTS.fields, _FILE, StructField("file_group", StringType(), True)])
+LOG_FILES = _fields(
+    ("file_name", StringType()),
+    ("length", LongType()),
+    ("modified", TimestampType()),
+    ("days", ArrayType(StringType())),
+    ("file_group", StringType()),
+)
+
+# What is stored of lines that are loaded by arrival, beside the access table.
+LOAD_REJECTS = StructType([*REJECTS.fields, StructField("load", StringType(), True)])
+LOAD_TOTALS = _fields(
+    ("city", StringType()),
+    ("cms_id", LongType()),
+    ("times", LongType()),
+    ("traffics", LongType()),
+    ("load", StringType()),
+    ("day", StringType()),
+)
+
 # The three daily report tables.
 VIDEO_VIEWS = _fields(("day", StringType()), ("cms_id", LongType()), ("times", LongType()))
 VIDEO_TRAFFIC = _fields(("day", StringType()), ("cms_id", LongType()), ("traffics", LongType()))

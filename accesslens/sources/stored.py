@@ -15,6 +15,9 @@ from accesslens.sources.versions import VersionedTables
 
 _DAY = re.compile(r"[0-9]{8}")
 
+#: Reports read one content type of a day, and searches look for single addresses.
+ACCESS_LAYOUT = {"order": {"access": ["cms_type", "cms_id"]}, "looked_up": ["ip"]}
+
 
 def require_day(day: str) -> str:
     """Refuse anything but an eight-digit ``yyyyMMdd`` key before it is used
@@ -25,15 +28,15 @@ def require_day(day: str) -> str:
 
 
 def access_tables(spark: SparkSession, path: str) -> VersionedTables:
-    return VersionedTables(spark, path, {"access": ACCESS})
+    return VersionedTables(spark, path, {"access": ACCESS}, **ACCESS_LAYOUT)
 
 
 def write_access_table(access: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store the access table by day. The default mode fails when the location
-    already holds a table; ``overwrite`` replaces it, ``append`` adds to it."""
+    is not empty; ``overwrite`` replaces it, ``append`` adds to it."""
     table = access_tables(access.sparkSession, path)
-    if mode == "errorifexists" and table.exists():
-        raise ValueError(f"{path} already holds an access table")
+    if mode == "errorifexists":
+        table.require_new()
     table.publish({"access": table.write("access", access)}, replaced=None if mode == "overwrite" else ())
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from accesslens.operators import geo
-from accesslens.plans import jobs
+from accesslens.plans import jobs, loads
 from accesslens.schema import ACCESS, CITY_TOP, LOG_LINES, VIDEO_TRAFFIC, VIDEO_VIEWS
 from accesslens.sources import stored
 from accesslens.sources.report_store import FileReportStore
@@ -49,8 +49,7 @@ def test_all_writers_share_one_table(spark, scratch_dir):
         for query in streams.start_ingest(streams.log_stream(spark, scratch_dir + "/incoming"), ranges, path, scratch_dir + "/rejects", scratch_dir + "/ckpt"):
             query.awaitTermination()
     later = spark.createDataFrame([log_line(i, "2024-05-11", datetime(2024, 5, 11, 12)) for i in range(4, 6)], LOG_LINES)
-    for state in ("/loads", "/lost-state"):  # the second run repeats a load whose record was lost
-        jobs.incremental_log_load(spark, later, ranges, path, scratch_dir + "/late-rejects", scratch_dir + state, "2024-05-12 00:00:00")
+    assert [loads.incremental_log_load(later, ranges, path, "2024-05-12 00:00:00") for _ in range(2)] == [True, False]
     assert sorted(r.cms_id for r in stored.read_access_table(spark, path).collect()) == [1, 2, 3, 4, 5]
 
     jobs.reload_access_day(lines.where("file_name like '%_1.log'"), ranges, path, "20240510")
