@@ -11,6 +11,8 @@ from accesslens.config import SITE_PREFIX
 from accesslens.operators import (
     affinity,
     approx,
+    bundles,
+    dashboard,
     forecast,
     geo,
     graph,
@@ -276,5 +278,13 @@ def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.visitor_segments(_requests(spark, tables_dir))
 
 
+def course_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.course_bundles(read_table(spark, tables_dir, "learner_requests"))
+
+
+def dashboard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dashboard.dashboard_totals(access_history(spark, tables_dir))
+
+
 def video_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.video_demand_forecast(access_history(spark, tables_dir))

@@ -45,6 +45,9 @@ ACCESS = _fields(
 )
 ACCESS_COLUMNS = [f.name for f in ACCESS.fields]
 
+# Requests of signed-in learners, each known by one address.
+LEARNER_REQUESTS = StructType([f for f in ACCESS.fields if f.name not in ("url", "city")])
+
 # Lines that failed to parse, with the first rule they broke.
 REJECTS = _fields(("value", StringType()), ("reason", StringType()))
 

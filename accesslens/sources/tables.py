@@ -7,6 +7,7 @@ from accesslens import schema
 KNOWN_SCHEMAS = {
     "access_lines": schema.LOG_LINES,
     "access_history": schema.ACCESS,
+    "learner_requests": schema.LEARNER_REQUESTS,
     "ip_ranges": schema.IP_RANGES,
     "day_video_access_stat": schema.VIDEO_VIEWS,
     "day_video_traffic_stat": schema.VIDEO_TRAFFIC,

@@ -3,7 +3,7 @@ DuckDB over the same tables. The SQL shares no code with the Spark plans."""
 
 import pytest
 
-from accesslens.operators import affinity, geo, history, parse, quality, reports, sessions, traffic
+from accesslens.operators import affinity, dashboard, geo, history, parse, quality, reports, sessions, traffic
 from accesslens.plans import catalog
 from tests.conftest import duck, rows_of, same_rows, sql_rows
 
@@ -34,6 +34,7 @@ CASES = [
     (catalog.videos_by_views_ascending, reports.VIDEOS_BY_VIEWS_ASCENDING_SQL, True),
     (catalog.videos_by_traffic, reports.VIDEOS_BY_TRAFFIC_SQL, True),
     (catalog.city_views_ascending, reports.CITY_VIEWS_ASCENDING_SQL, True),
+    (catalog.dashboard_totals, dashboard.DASHBOARD_TOTALS_SQL, False),
     (catalog.daily_content_mix, traffic.DAILY_CONTENT_MIX_SQL, False),
     (catalog.hourly_requests, traffic.HOURLY_REQUESTS_SQL, False),
     (catalog.city_daily_traffic, traffic.CITY_DAILY_TRAFFIC_SQL, False),
