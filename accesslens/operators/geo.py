@@ -6,8 +6,9 @@ fixed-width address blocks it touches and the join becomes an equi-join on the
 block number plus the bounds check. The block width is chosen from the table:
 the narrowest width whose exploded size stays under the broadcast budget, which
 keeps the candidates per probe small. The exploded table is broadcast only when
-its row count, measured first, is under that budget; otherwise the join
-shuffles on the block number and adaptive execution splits hot blocks.
+its row count, measured first, is under that budget. Larger range tables are merged
+with the distinct addresses instead: in address order, the last range that starts at or
+before an address is the only one that can hold it.
 
 Ranges must not overlap, otherwise one request would match twice and inflate
 every report, so the table is validated before use.
@@ -175,6 +176,29 @@ def _exploded(ranges: DataFrame, bits: int, count: int, row_limit: int) -> Range
     return RangeIndex(blocks=blocks, bits=bits, rows=count, broadcast=count <= row_limit)
 
 
+def _merged(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``_ipn`` with the range that holds it, for each of the distinct ``addresses`` that
+    one holds. Ranges must not overlap.
+
+    Addresses and range starts are put in order within blocks of ``1 << _CHECK_BITS``
+    addresses, and the last range is carried forward. Each block also receives the last
+    range that starts before it. So no range is repeated for the blocks it spans, and no
+    block has more than twice as many rows as addresses."""
+    starts = ranges.where(F.col("ip_start") <= F.col("ip_end")).select(
+        F.shiftright("ip_start", _CHECK_BITS).alias("block"), F.col("ip_start").alias("at"),
+        F.struct(F.col("ip_start").alias("_ip_start"), F.col("ip_end").alias("_ip_end"), F.col("city").alias("_range_city")).alias("range"))
+    # one row for each of the 65,536 blocks, whatever the tables hold
+    blocks = ranges.sparkSession.range(1 << (32 - _CHECK_BITS)).select(F.col("id").alias("block")).join(
+        starts.groupBy("block").agg(F.max_by("range", "at").alias("range")), "block", "left")
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("block", F.lit(-1).cast("long").alias("at"), F.last("range", ignorenulls=True).over(earlier).alias("range"))
+    wanted = addresses.select(F.shiftright("_ipn", _CHECK_BITS).alias("block"), F.col("_ipn").alias("at"), F.col("_ipn"))
+    rows = starts.unionByName(carried.where(F.col("range").isNotNull())).unionByName(wanted, allowMissingColumns=True)
+    so_far = Window.partitionBy("block").orderBy("at", F.col("_ipn").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    found = rows.select("_ipn", F.last("range", ignorenulls=True).over(so_far).alias("range"))
+    return found.where(F.col("_ipn") <= F.col("range._ip_end")).select("_ipn", "range.*")
+
+
 def locate(
     df: DataFrame,
     ranges: DataFrame,
@@ -190,6 +214,12 @@ def locate(
     """
     index = index or build_range_index(ranges, validate=validate)
     ipn = ipv4_number(F.col(ip_col))
+    kept = [c for c in df.columns] + ["_range_city"] + [c for c in ("_ip_start", "_ip_end") if c in extra]
+    if not index.broadcast and not df.isStreaming:
+        found = _merged(df.select(ipn.alias("_ipn")).where(F.col("_ipn").isNotNull()).distinct(), ranges)
+        # rows without an IPv4 address match nothing: spread them instead of shuffling all to one task
+        keyed = df.withColumn("_key", F.coalesce(ipn, -1 - F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20))))
+        return keyed.join(found.withColumnRenamed("_ipn", "_key"), "_key", "left").select(*kept)
     block = F.shiftright(ipn, index.bits)
     if not index.broadcast:
         # rows without an IPv4 address match no block: spread them instead of shuffling all to one task
@@ -203,7 +233,6 @@ def locate(
         & (keyed["_ipn"] <= side["_ip_end"]),
         "left",
     )
-    kept = [c for c in df.columns] + ["_range_city"] + [c for c in ("_ip_start", "_ip_end") if c in extra]
     return joined.select(*kept)
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from accesslens.operators import reports
+from accesslens.operators import geo, reports
 from accesslens.operators.geo import validate_ip_ranges
 
 
@@ -63,3 +63,22 @@ def test_sql_day_parameter_is_text(spark):
     access = spark.createDataFrame([("20240510", "video", 1)], "day string, cms_type string, cms_id long")
     assert reports.video_views_sql(spark, access, "n/a").count() == 0
     assert reports.video_views_sql(spark, access, "20240510").count() == 1
+
+
+def test_large_range_tables_are_merged_with_the_addresses(spark):
+    rng = random.Random(4)
+    cuts = sorted(rng.sample(range(1 << 32), 900)) + [1 << 32]
+    ranges = [(a, b - 1 if i % 3 else (a + b) // 2, f"c{i}" if i % 11 else None) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if i % 5]
+    numbers = [n for a, b, _ in ranges[:300] for n in (a - 1, a, b, b + 1) if 0 <= n < 1 << 32] + [0, (1 << 32) - 1] + [rng.randrange(1 << 32) for _ in range(500)]
+    texts = [".".join(str(n >> s & 255) for s in (24, 16, 8, 0)) for n in numbers] * 2 + ["x", "", None, "1.2.3"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, ip string")
+    table = spark.createDataFrame(ranges, "ip_start long, ip_end long, city string")
+
+    def located(index):
+        return sorted(map(str, geo.locate(df, table, index=index, extra=("_ip_start", "_ip_end")).collect()))
+
+    small = geo.build_range_index(table, row_limit=10**7)
+    large = geo.build_range_index(table, row_limit=1)
+    assert small.broadcast and not large.broadcast
+    assert located(large) == located(small)
+    assert sum("_ip_start=None" not in r for r in located(large)) > 500
