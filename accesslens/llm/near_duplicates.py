@@ -9,8 +9,9 @@ different sets are found, without comparing all documents of a large group:
    link must share a shingle within the first quarter of that order. These first
    shingles are the top branches of a prefix tree: shuffling them by shingle
    brings together the sets that meet in a branch.
-3. In each branch all sets are compared with one of them. This ties large groups
-   of near copies together with few comparisons.
+3. In each branch all sets are compared with one of them, and those that are still
+   in different components with up to ``PIVOTS`` more. This ties large groups of
+   near copies together with few comparisons.
 4. Only sets of a branch that are still in different components can hold more
    links. Those pairs are compared too, unless the lengths that remain below the
    branch cannot reach the threshold.
@@ -23,10 +24,10 @@ A comparison stores the partners of one set in a prefix tree, walks it once
 sharing the overlap of common beginnings, and leaves a subtree when what remains
 is too short.
 
-Shingles in more than ``COMMON_SHARE`` of all documents come last in the order, so
-that boilerplate opens no branches. At most (2 * mean set size / ``COMMON_SHARE``)
-shingles can be that frequent, whatever the number of documents, which bounds
-the list that all tasks receive. The order affects cost only, not results.
+How frequent shingles are is estimated with a table of ``BUCKETS`` numbers, whatever
+the size of the corpus: shingles whose hashes end alike share a number. Passages that
+many documents quote thus come late in the order and open no branches. The order
+affects cost only, not results.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ from accesslens.llm.tables import ROW, documents, kept, numbered
 
 SHINGLE = 5
 PERCENT = 75
-COMMON_SHARE = 0.0003
+PIVOTS = 16
+BUCKETS = 1 << 24
 BLOCK_BYTES = 64 << 20
 MARK_BITS = 1 << 28
 
@@ -133,34 +135,37 @@ def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "n_shingles", "node", "outline"])
 
 
-def _frequent_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that occur at least twice and in more than the share of some block of
-    documents, with counts. Most of a frequent shingle's documents are in such blocks."""
+def _repeated_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Buckets of the shingles that several sets of a block of documents hold, with counts."""
     seen: set = set()
-    held, n, size = [], 0, 0
+    held, size = [], 0
 
-    def frequent() -> pa.RecordBatch:
+    def repeated() -> pa.RecordBatch:
         found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= max(2, COMMON_SHARE * n)
-        return pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(counts[often])], names=["shingle", "n"])
+        often = counts > 1
+        return pa.RecordBatch.from_arrays([pa.array(found[often] & (BUCKETS - 1)), pa.array(counts[often])], names=["bucket", "n"])
 
     for _, _, doc, found, sizes, nodes in _sets(batches):
-        new = _unseen(nodes, sizes, seen)
-        held.append(found[new[doc]])
-        n += int(new.sum())
+        held.append(found[_unseen(nodes, sizes, seen)[doc]])
         size += held[-1].nbytes
         if size >= BLOCK_BYTES:
-            yield frequent()
-            held, n, size = [], 0, 0
+            yield repeated()
+            held, size = [], 0
     if held:
-        yield frequent()
-
-
-def common_shingles(docs: DataFrame, n_nodes: int) -> np.ndarray:
-    """The most frequent shingles, sorted; see the module's text for their bound."""
-    counts = docs.mapInArrow(_frequent_in_blocks, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= max(3, COMMON_SHARE * n_nodes / 2)).select("shingle").toArrow()["shingle"]
-    return np.sort(found.to_numpy()).astype(np.int64)
+        yield repeated()
+
+
+def frequencies(docs: DataFrame) -> np.ndarray:
+    """For each bucket of shingles the binary logarithm of its count, 0 if none repeats.
+    Spark packs the buckets of equal logarithm into bitmaps before they are gathered."""
+    at = F.col("bucket") + 1  # the bitmap functions count from 1
+    parts = docs.mapInArrow(_repeated_in_blocks, "bucket long, n long").groupBy("bucket").agg(
+        F.floor(F.log2(F.sum("n"))).cast("int").alias("level")).groupBy("level", F.bitmap_bucket_number(at).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).toArrow()
+    out = np.zeros((BUCKETS >> 15, 1 << 15), np.uint8)
+    for level, part, bits in zip(*(parts[c].to_pylist() for c in ("level", "part", "bits")), strict=True):
+        out[part - 1] += np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little") * np.uint8(level)
+    return out.reshape(-1)
 
 
 def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -170,19 +175,17 @@ def _is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[at] == values
 
 
-def branches(docs: DataFrame, common: np.ndarray) -> DataFrame:
+def branches(docs: DataFrame, levels: np.ndarray) -> DataFrame:
     """``shingle, node, size, position`` for the first shingles of every set."""
-    order = docs.sparkSession.sparkContext.broadcast(common)
+    order = docs.sparkSession.sparkContext.broadcast(levels)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set = set()
         for _, _, doc, found, sizes, nodes in _sets(batches):
             new = _unseen(nodes, sizes, seen)[doc]
             doc, found = doc[new], found[new]
-            late = _is_in(found, order.value)
-            if late.any():
-                turn = np.lexsort((late, doc))  # keeps the order of hashes within
-                doc, found = doc[turn], found[turn]
+            turn = np.lexsort((order.value[found & (BUCKETS - 1)], doc))  # keeps the order of hashes within
+            doc, found = doc[turn], found[turn]
             position = np.arange(len(doc)) - np.searchsorted(doc, doc)
             size = sizes[doc]
             early = position <= size - -(-PERCENT * size // 100)
@@ -307,6 +310,49 @@ def _within_reach(a: str, b: str) -> Column:
         (100 + PERCENT) * reach >= PERCENT * (sizes[0] + sizes[1]))
 
 
+def _open_branches(met: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The branches whose sets are in several components, with the ``component`` of each set."""
+    if groups is None:
+        return met.withColumn("component", F.col("node"))
+    branch = Window.partitionBy("shingle")
+    grouped = met.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return kept(grouped.withColumn("least", F.min("component").over(branch)).withColumn("most", F.max("component").over(branch))
+                .where(F.col("least") != F.col("most")).drop("least", "most"), "open-branches")
+
+
+def _merged(met: DataFrame) -> DataFrame:
+    """Branches that hold the same sets, as those of a shared passage do, become one.
+    ``weight`` is the number of their shingles."""
+    members = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), *(
+        F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"hash_{i}") for i in range(2)))
+    first = members.groupBy("sets", "hash_0", "hash_1").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
+    return met.join(first.select("shingle", "weight"), "shingle")
+
+
+def _pivot_pairs(met: DataFrame, pivots: int) -> DataFrame:
+    """Pairs ``a, b`` of up to ``pivots`` sets of each branch with those in other components.
+    A pivot has few shingles of its own, as the original of a group of changed copies
+    does; it links to most of them."""
+    chosen = met.groupBy("shingle", F.pmod(F.xxhash64("node"), F.lit(pivots)).alias("slot")).agg(
+        F.min(F.struct(F.col("position") - F.col("before"), "node", "size", "position", "before", "component")).alias("x"))
+    a, b = chosen.select("shingle", "x.*").alias("a"), met.alias("b")
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component")) & _within_reach("a", "b")).select(
+        F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
+def _remaining_pairs(met: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` in different components that can link. Of the shingles that two
+    linked sets share, only as many as lie behind the branches of one of them can be
+    missing here, so they meet in at least ``needed`` branches."""
+    a, b = met.alias("a"), met.alias("b")
+    total, longer = F.col("a.size") + F.col("b.size"), F.greatest("a.size", "b.size")
+    needed = F.ceil(PERCENT * total / (100 + PERCENT)) - F.ceil(PERCENT * longer / 100) + 1
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+                  & (F.col("a.component") != F.col("b.component")) & _within_reach("a", "b")).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.weight").alias("weight"), needed.alias("needed")).groupBy(
+        "a", "b").agg(F.sum("weight").alias("met"), F.max("needed").alias("needed")).where("met >= needed").select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -318,27 +364,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     listed = kept(docs.mapInArrow(
         _list_nodes, "doc_id long, text_key long, n_shingles long, node long, outline binary"), "nodes")
     nodes = listed.where(F.col("node").isNotNull()).dropDuplicates(["node"])
-    common = common_shingles(docs, nodes.count())
 
     branch = Window.partitionBy("shingle")
-    met = branches(docs, common).withColumn("first", F.min("node").over(branch)).withColumn("last", F.max("node").over(branch)).where(
-        F.col("first") != F.col("last")).drop("first", "last")
+    met = branches(docs, frequencies(docs)).withColumn("first", F.min("node").over(branch)).withColumn("last", F.max("node").over(branch)).where(
+        F.col("first") != F.col("last")).drop("first", "last").dropDuplicates(["shingle", "node"])
     earlier = F.row_number().over(Window.partitionBy("node").orderBy("position")) - 1
-    met = kept(met.withColumn("before", F.least(earlier, "position")).select(
-        "shingle", F.struct("node", "size", "position", "before").alias("x")).withColumn("pivot", F.min("x").over(branch)), "branches")
-    stars = kept(linked_pairs(docs, nodes, met.where((F.col("pivot.node") != F.col("x.node")) & _within_reach("pivot", "x"))
-                              .select(F.col("pivot.node").alias("a"), F.col("x.node").alias("b")).distinct()), "links")
-    groups = components(stars)
-
-    grouped = met.select("shingle", "x.*").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_branches = kept(
-        grouped.withColumn("least", F.min("component").over(branch)).withColumn("most", F.max("component").over(branch))
-        .where(F.col("least") != F.col("most")).drop("least", "most"), "open-branches")
-    a, b = open_branches.alias("a"), open_branches.alias("b")
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component")) & _within_reach("a", "b"))
-    more = linked_pairs(docs, nodes, rest.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    groups = components(stars.union(more))
+    met = kept(_merged(kept(met.withColumn("before", earlier), "company")), "branches")
+
+    links, groups = None, None
+    for pivots in (1, PIVOTS, None):
+        still_open = _open_branches(met, groups)
+        pairs = _pivot_pairs(still_open, pivots) if pivots else _remaining_pairs(still_open)
+        found = kept(linked_pairs(docs, nodes, pairs), "links")
+        links = found if links is None else links.union(found)
+        groups = components(links)
 
     ids = listed.where(F.col("node").isNotNull()).groupBy("node").agg(F.min("doc_id").alias("id")).join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -41,6 +41,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_compared_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
+    compared, linked_pairs = [], near_duplicates.linked_pairs
+    monkeypatch.setattr(near_duplicates, "linked_pairs", lambda docs, nodes, pairs: compared.append(pairs.count()) or linked_pairs(docs, nodes, pairs))
+
+    def pairs_of(n):
+        # changed copies of one text, most of which differ too much to link with each other
+        draw, words = random.Random(n), passage(0, 100).split()
+        rows = [(i, " ".join(f"own{i}x{k}" if draw.random() < 0.03 else w for k, w in enumerate(words))) for i in range(n)]
+        compared.clear()
+        near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).count()
+        return sum(compared)
+
+    assert pairs_of(600) < 3 * pairs_of(300)
+
+
 def test_near_duplicates_of_odd_rows(spark, odd_docs, no_docs):
     rows = near_duplicates.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
