@@ -351,5 +351,5 @@ def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     docs = documents(spark, tables_dir)
     totals = corpus_totals(docs)
-    index = kept(term_index(docs, totals), "term_index")
+    index = kept(term_index(docs, totals), "term_index", large_rows=True)
     return best_matches(index, read_table(spark, tables_dir, "benchmark"), totals[0])

@@ -14,6 +14,12 @@ from accesslens.sources.tables import read_table
 #: Column that ``numbered`` adds.
 ROW = "_row"
 
+#: Writer settings for rows of megabytes. Parquet looks at the size of what it holds only after
+#: a hundred rows; with these it does so after each, and closes a row group of a few rows. So
+#: neither the writer nor a reader ever holds more than these few, however many a task has.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1", "parquet.block.size.row.check.max": "1",
+              "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """doc_id bigint, text string, lang string, source string, n_chars bigint."""
@@ -28,12 +34,13 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{shared or spark.conf.get('spark.sql.warehouse.dir')}/corpus-{spark.sparkContext.applicationId}"
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
+def kept(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """``df`` written once as a table in the shared scratch folder and read back:
-    later steps neither compute it again nor depend on the executors that did."""
+    later steps neither compute it again nor depend on the executors that did.
+    ``large_rows`` is for tables whose rows hold megabytes each."""
     spark = df.sparkSession
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **(LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

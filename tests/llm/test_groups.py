@@ -3,9 +3,13 @@
 import itertools
 import math
 import random
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from accesslens.llm import near_duplicates, neighbours, quality
+from accesslens.llm import near_duplicates, neighbours, quality, tables
 from accesslens.llm.components import components
 from tests.llm.conftest import passage
 
@@ -127,3 +131,13 @@ def test_rows_that_share_an_id_are_judged_apart(spark):
     left = near_duplicates.drop_near_duplicates(spark, good, "").collect()
     assert sorted((str(r.doc_id), r.text) for r in left) == sorted(
         [("1", passage(0, 80)), ("1", passage(300, 80)), ("None", passage(150, 80))])
+
+
+def test_large_rows_are_written_few_at_a_time(spark):
+    text = F.expr("array_join(transform(sequence(1, 60000), i -> hex(xxhash64(i, id))), '')")
+    again = tables.kept(spark.range(0, 60, 1, 1).select("id", text.alias("text")), "large", large_rows=True)
+    file, = again.inputFiles()
+    found = pq.read_metadata(urlparse(file).path)
+    assert found.num_row_groups > 1
+    assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 32 << 20
+    assert again.where(F.col("text") == text).count() == 60
