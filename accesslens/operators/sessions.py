@@ -1,15 +1,12 @@
 """Client sessions: a request more than ``gap`` seconds after the previous
 request of the same address starts a new session.
 
-A naive window partitioned by address puts all requests of one address into
-one task, and a crawler can hold a large share of the log. Requests are
-therefore split into (address, time chunk) partitions. Inside a chunk the gap
-to the previous request comes from ``lag``; for the first request of a chunk
-it comes from the last request of the address's previous non-empty chunk,
-looked up in a per-chunk summary (one row per chunk, not per request). The
-session start is then carried the same way: the latest start at or before a
-request within its chunk, else the latest start of an earlier chunk. A session
-can span any number of chunks and days.
+A window over all requests of an address would put them into one task, and a
+crawler can hold a large share of the log. Requests are therefore summed up by
+address and time chunk first. A chunk is never longer than the gap, so all requests
+in it belong to one session, and sessions are found from the first and last second of
+each chunk: one row per chunk, not per request. A session can span any number of
+chunks and days.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -29,32 +26,13 @@ def session_rows(access: DataFrame, gap: int = GAP_SECONDS, chunk: int = CHUNK_S
     timed = access.where(is_wall_clock(F.col("time"))).withColumn(
         "_ts", F.unix_seconds(wall_clock_instant(F.col("time")))
     ).where(F.col("_ts").isNotNull())
-    rows = timed.withColumn("_chunk", F.floor(F.col("_ts") / F.lit(chunk)))
-    in_chunk = Window.partitionBy("ip", "_chunk").orderBy("_ts")
+    rows = timed.withColumn("_chunk", F.floor(F.col("_ts") / F.lit(max(1, min(chunk, gap)))))
     by_chunk = Window.partitionBy("ip").orderBy("_chunk")
-
-    rows = rows.withColumn("_prev", F.lag("_ts").over(in_chunk))
-    last_in_chunk = rows.groupBy("ip", "_chunk").agg(F.max("_ts").alias("_cmax"))
-    before_chunk = last_in_chunk.select("ip", "_chunk", F.lag("_cmax").over(by_chunk).alias("_carry_ts"))
-    rows = rows.join(before_chunk, ["ip", "_chunk"])
-    previous = F.coalesce(F.col("_prev"), F.col("_carry_ts"))
-    starts = rows.withColumn(
-        "_start", F.when(previous.isNull() | (F.col("_ts") - previous > F.lit(gap)), F.col("_ts"))
-    ).withColumn(
-        # a range frame includes requests at the same second, which always
-        # share a session, whatever order the sort gives them
-        "_local_sst", F.max("_start").over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    last_start = starts.groupBy("ip", "_chunk").agg(F.max("_start").alias("_last_start"))
-    carried = last_start.select(
-        "ip",
-        "_chunk",
-        F.max("_last_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry_sst"),
-    )
-    with_start = starts.join(carried, ["ip", "_chunk"])
-    return with_start.withColumn("_sst", F.coalesce(F.col("_local_sst"), F.col("_carry_sst"))).drop(
-        "_prev", "_carry_ts", "_start", "_local_sst", "_carry_sst"
-    )
+    chunks = rows.groupBy("ip", "_chunk").agg(F.min("_ts").alias("_first"), F.max("_ts").alias("_last"))
+    previous = F.lag("_last").over(by_chunk)
+    starts = chunks.withColumn("_start", F.when(previous.isNull() | (F.col("_first") - previous > F.lit(gap)), F.col("_first")))
+    session = starts.select("ip", "_chunk", F.max("_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_sst"))
+    return rows.join(session, ["ip", "_chunk"])
 
 
 def sessionize_visits(

@@ -7,8 +7,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from accesslens.operators import affinity, approx, graph, traffic
-from accesslens.operators.parse import parse_access_log
+from accesslens.operators import affinity, approx, graph, sessions, traffic
+from accesslens.operators.parse import accepted_lines, parse_access_log
 from accesslens.sources.tables import ip_ranges, log_lines
 
 
@@ -139,3 +139,19 @@ def test_transition_edges_match_brute_force(spark, data_root):
     rows = [tuple(r) for r in access.select("ip", "time", "cms_type", "cms_id").collect()]
     got = {(r.src, r.dst): r.weight for r in transition_edges(access, chunk=600).collect()}
     assert got == dict(brute_edges(rows))
+
+
+def test_transitions_read_the_log_few_times(spark, data_root):
+    edges = sessions.transition_edges(accepted_lines(log_lines(spark, f"{data_root}/sf0.001")))
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 4
+
+
+def test_sessions_do_not_depend_on_the_chunks(spark):
+    random.seed(5)
+    rows = [(f"10.0.0.{random.randrange(3)}", f"2024-05-0{1 + s // 86400} {s // 3600 % 24:02}:{s // 60 % 60:02}:{s % 60:02}", "video", s % 7, 1)
+            for s in random.choices(range(200_000), k=300)]
+    access = spark.createDataFrame(rows, "ip string, time string, cms_type string, cms_id long, traffic long")
+    for gap in (60, 1800):
+        found = [Counter(map(tuple, sessions.sessionize_visits(access, gap, chunk).collect())) for chunk in (1, 900, 7200)]
+        assert found[0] == found[1] == found[2] and len(found[0]) > 3
