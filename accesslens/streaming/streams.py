@@ -136,8 +136,9 @@ def start_city_top_videos(lines: DataFrame, ranges: DataFrame, output: str, chec
     counts = videos.groupBy("day", "city", "cms_id").agg(F.count(F.lit(1)).alias("times"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(counts_root, batch_id))
-        days = batch.select("day").distinct()
+        changed = _batch_folder(counts_root, batch_id)
+        batch.write.mode("overwrite").parquet(changed)
+        days = spark.read.schema("day string").parquet(changed).distinct()  # the batch itself would be computed again
         current = latest_rows(spark, counts_root, ["day", "city", "cms_id"], "day string, city string, cms_id long, times long")
         current = current.join(days, "day", "left_semi")
         order = Window.partitionBy("day", "city").orderBy(F.col("times").desc(), F.col("cms_id").asc())
