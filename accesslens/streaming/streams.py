@@ -237,8 +237,9 @@ def start_sessions(lines: DataFrame, ranges: DataFrame, output: str, checkpoint:
     timed = parse_stream(lines, ranges, prefix).where(is_wall_clock(F.col("time"))).select(*columns)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(rows_root, batch_id))
-        touched = batch.select("ip").distinct()
+        stored = _batch_folder(rows_root, batch_id)
+        batch.write.mode("overwrite").parquet(stored)
+        touched = spark.read.schema("ip string").parquet(stored).distinct()  # the batch itself would be parsed again
         history = (
             spark.read.schema("ip string, time string, cms_type string, cms_id long, traffic long, batch_id long")
             .parquet(rows_root)
