@@ -253,7 +253,7 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     whole tree. Null and empty texts consist of the end token. Repeated rows are
     counted and scored one by one. Without training rows every word is unknown."""
     blocks = kept(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        _blocks, BLOCKS), "text-blocks")
+        _blocks, BLOCKS), "text-blocks", large_rows=True)
     words = blocks.select("block", F.explode(F.arrays_zip("word", "n")).alias("w")).select("block", "w.word", "w.n")
     counts = kept(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
