@@ -13,8 +13,9 @@ different sets are found, without comparing all documents of a large group:
    in different components with up to ``PIVOTS`` more. This ties large groups of
    near copies together with few comparisons.
 4. Only sets of a branch that are still in different components can hold more
-   links. Those pairs are compared too, unless the lengths that remain below the
-   branch cannot reach the threshold.
+   links. Those pairs are compared too, in the first branch where they meet: all
+   that two sets share lies below it, so a pair is left out where the lengths that
+   remain there cannot reach the threshold.
 
 Pairs are first held against outlines of their sets: bitmaps of two to four bits per
 shingle, in which every shingle flips one bit. Bits that differ prove shingles that
@@ -141,16 +142,18 @@ def _repeated_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     held, size = [], 0
 
     def repeated() -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > 1
-        return pa.RecordBatch.from_arrays([pa.array(found[often] & (BUCKETS - 1)), pa.array(counts[often])], names=["bucket", "n"])
+        every = np.concatenate(held)
+        held.clear()
+        every.sort()  # in place, as a block takes much memory
+        found, further = np.unique(every[1:][every[1:] == every[:-1]], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found & (BUCKETS - 1)), pa.array(further + 1)], names=["bucket", "n"])
 
     for _, _, doc, found, sizes, nodes in _sets(batches):
         held.append(found[_unseen(nodes, sizes, seen)[doc]])
         size += held[-1].nbytes
         if size >= BLOCK_BYTES:
             yield repeated()
-            held, size = [], 0
+            size = 0
     if held:
         yield repeated()
 
@@ -245,11 +248,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _list_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: set = set()
-    for _, _, doc, found, sizes, nodes in _sets(batches):
+    for batch, rows, doc, found, sizes, nodes in _sets(batches):
         new = _unseen(nodes, sizes, seen)
         ends = np.concatenate([[0], np.cumsum(sizes[new])]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes[new]), pa.ListArray.from_arrays(pa.array(ends), pa.array(found[new[doc]]))], names=["node", "set"])
+            [batch.column("text_key")[rows].filter(pa.array(new)), pa.array(nodes[new]),
+             pa.ListArray.from_arrays(pa.array(ends), pa.array(found[new[doc]]))], names=["text_key", "node", "set"])
 
 
 def marks(keys: DataFrame) -> np.ndarray:
@@ -265,9 +269,10 @@ def marks(keys: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The texts whose key is in ``keys``. A bitmap of the keys keeps most other texts,
-    and further copies within a task, out of the shuffle; the join makes it exact."""
+def texts_of(docs: DataFrame, keys: DataFrame, shaped=iter, schema: str = "text_key long, text string") -> DataFrame:
+    """The texts whose key is in ``keys``, or what ``shaped`` makes of them, with their keys. A
+    bitmap of the keys keeps most other texts, and further copies within a task, out of the
+    shuffle; the join makes it exact. ``shaped`` runs in the same Python process."""
     marked = docs.sparkSession.sparkContext.broadcast(marks(keys))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,7 +283,7 @@ def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
             hit = marked.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
             yield batch.filter(pa.array(_unseen(key, hit, seen)))
 
-    return docs.select("text_key", "text").mapInArrow(likely, "text_key long, text string").join(keys, "text_key", "left_semi")
+    return docs.select("text_key", "text").mapInArrow(lambda batches: shaped(likely(batches)), schema).join(keys, "text_key", "left_semi")
 
 
 def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -292,20 +297,23 @@ def linked_pairs(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFra
                   .mapInArrow(_rule_out, "a long, b long"), "likely-pairs")
     wanted = likely.select(F.col("a").alias("node")).union(likely.select(F.col("b").alias("node"))).distinct()
     keys = kept(nodes.join(wanted, "node", "left_semi").select("text_key").distinct(), "text-keys")
-    sets = kept(texts_of(docs, keys).select("text").mapInArrow(_list_sets, "node long, set array<long>")
+    sets = kept(texts_of(docs, keys, _list_sets, "text_key long, node long, set array<long>").select("node", "set")
                 .dropDuplicates(["node"]), "shingle-sets")
     both = likely.join(side(sets, "b", {"set": "set"}), "b").join(side(sets, "a", {"set": "set"}), "a")
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a long, b long")
 
 
-def _within_reach(a: str, b: str) -> Column:
+def _within_reach(a: str, b: str, first: bool = False) -> Column:
     """Whether two sets that meet in a branch can still link: what they may share
     before it, and the shorter remainder from the branch on. Whatever two sets
     share before a branch is itself a branch where they meet, so ``before``, the
-    number of a set's earlier branches with company, bounds the first part."""
+    number of a set's earlier branches with company, bounds the first part. It is
+    nothing in the ``first`` branch where they meet."""
     sizes = [F.col(f"{a}.size"), F.col(f"{b}.size")]
     positions = [F.col(f"{a}.position"), F.col(f"{b}.position")]
-    reach = F.least(f"{a}.before", f"{b}.before") + F.least(*(n - i for n, i in zip(sizes, positions, strict=True)))
+    reach = F.least(*(n - i for n, i in zip(sizes, positions, strict=True)))
+    if not first:
+        reach += F.least(f"{a}.before", f"{b}.before")
     return (100 * F.least(*sizes) >= PERCENT * F.greatest(*sizes)) & (
         (100 + PERCENT) * reach >= PERCENT * (sizes[0] + sizes[1]))
 
@@ -321,12 +329,12 @@ def _open_branches(met: DataFrame, groups: DataFrame | None) -> DataFrame:
 
 
 def _merged(met: DataFrame) -> DataFrame:
-    """Branches that hold the same sets, as those of a shared passage do, become one.
-    ``weight`` is the number of their shingles."""
-    members = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), *(
+    """Of branches that hold the same sets, as those of a shared passage do, the first stays.
+    It is the first in each of the sets, and so the one with the least position in any."""
+    members = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"), F.min("position").alias("least"), *(
         F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"hash_{i}") for i in range(2)))
-    first = members.groupBy("sets", "hash_0", "hash_1").agg(F.min("shingle").alias("shingle"), F.count(F.lit(1)).alias("weight"))
-    return met.join(first.select("shingle", "weight"), "shingle")
+    first = members.groupBy("sets", "hash_0", "hash_1").agg(F.min_by("shingle", "least").alias("shingle"))
+    return met.join(first.select("shingle"), "shingle")
 
 
 def _pivot_pairs(met: DataFrame, pivots: int) -> DataFrame:
@@ -341,16 +349,13 @@ def _pivot_pairs(met: DataFrame, pivots: int) -> DataFrame:
 
 
 def _remaining_pairs(met: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` in different components that can link. Of the shingles that two
-    linked sets share, only as many as lie behind the branches of one of them can be
-    missing here, so they meet in at least ``needed`` branches."""
+    """All pairs ``a, b`` in different components that can link. Of the branches where two
+    sets meet, only those count that may be the first. So the many sets that share a frequent
+    passage behind shingles of their own are not paired with each other."""
     a, b = met.alias("a"), met.alias("b")
-    total, longer = F.col("a.size") + F.col("b.size"), F.greatest("a.size", "b.size")
-    needed = F.ceil(PERCENT * total / (100 + PERCENT)) - F.ceil(PERCENT * longer / 100) + 1
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component")) & _within_reach("a", "b")).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.weight").alias("weight"), needed.alias("needed")).groupBy(
-        "a", "b").agg(F.sum("weight").alias("met"), F.max("needed").alias("needed")).where("met >= needed").select("a", "b")
+                  & (F.col("a.component") != F.col("b.component")) & _within_reach("a", "b", first=True)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
