@@ -61,11 +61,11 @@ def test_compared_pairs_grow_in_proportion_to_a_group(spark, monkeypatch):
 
 
 def test_sets_are_paired_only_where_they_may_meet_first(spark):
-    # forty sets of 80 and forty of 100 shingles, made up: they share eleven, but none of their first ten
-    met = spark.range(80).selectExpr("id AS node", "id AS component", "IF(id % 2 = 0, 80, 100) AS size", "explode(sequence(10, 20)) AS position").selectExpr(
+    # forty sets of 80 and forty of 100 shingles, made up: they share six, but none of their first fifteen
+    met = spark.range(80).selectExpr("id AS node", "id AS component", "IF(id % 2 = 0, 80, 100) AS size", "explode(sequence(15, 20)) AS position").selectExpr(
         "*", "position AS shingle", "position AS before", "1 AS weight")
     assert near_duplicates._remaining_pairs(met).count() == 0
-    from_the_start = met.withColumn("position", F.col("position") - 10)
+    from_the_start = met.withColumn("position", F.col("position") - 15)
     assert near_duplicates._remaining_pairs(from_the_start).count() == 80 * 79 // 2
 
 
