@@ -10,10 +10,11 @@ little more, goes to all other words in the proportions of its parent. Every tex
 ends with an end token.
 
 The tree grows with the corpus, as the word counts do, and both stay distributed:
-texts are packed into blocks, each block sends one row per different word or run of
-words, and gets back just the counts and nodes that it needs. A run can only be
-frequent if the runs within it are, so bitmaps of the frequent ones keep most others
-out of the shuffle.
+texts are packed into blocks, which send their different words and runs of words. Up
+to ``SHARED_BLOCKS`` blocks of a task form a portion, which gets back just the counts
+and nodes that it needs. A run can only be frequent if the runs within it are, and if
+enough runs share the short form of its hash. Short forms are counted first, so that
+bitmaps keep most rare runs out of the shuffle of whole ones.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,10 @@ MIN_DIVERGENCE = 0.02
 #: Occurrences that each node yields to words it does not list.
 YIELDED = 5.0
 BLOCK_BYTES = 8 << 20
+SHARED_BLOCKS = 4
 END = np.uint64(1)
 
-BLOCKS = ("block long, doc_id array<long>, training array<boolean>, length array<int>, token array<int>, "
+BLOCKS = ("portion long, doc_id array<long>, training array<boolean>, length array<int>, token array<int>, "
           "word array<long>, n array<long>")
 
 
@@ -54,9 +57,9 @@ def _list(values: np.ndarray | pa.Array) -> pa.Array:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as word numbers, many documents to a row, with the different words of
     the row and how often each occurs in its training documents."""
-    number = TaskContext.get().partitionId() << 32
+    first = TaskContext.get().partitionId() << 32
     held: list[tuple] = []
-    size = 0
+    size = made = 0
 
     def block() -> pa.RecordBatch:
         ids, training, length, hashes = zip(*held, strict=True)
@@ -64,7 +67,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, token = np.unique(np.concatenate(hashes), return_inverse=True)
         n = np.bincount(token[np.repeat(training, length)], minlength=len(word))
         columns = [pa.concat_arrays(ids), training, length.astype(np.int32), token.astype(np.int32), word.view(np.int64), n]
-        return pa.RecordBatch.from_arrays([pa.array([number]), *map(_list, columns)], names=[c.split()[0] for c in BLOCKS.split(", ")])
+        return pa.RecordBatch.from_arrays([pa.array([first + made // SHARED_BLOCKS]), *map(_list, columns)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
     for batch in batches:
         for rows, texts in W.chunks(batch.column("text")):
@@ -76,7 +79,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(texts.data)
             if size >= BLOCK_BYTES:
                 yield block()
-                number, held, size = number + 1, [], 0
+                made, held, size = made + 1, [], 0
     if held:
         yield block()
 
@@ -127,32 +130,60 @@ def _places(length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
 
 
+def _likely(blocks: DataFrame, runs, parts: int) -> np.ndarray:
+    """A bitmap of the runs that may occur ``MIN_COUNT`` times; ``runs`` yields those of each
+    block. They are dealt into ``parts``, a power of two, by the high bits of their hashes,
+    and counted there by the low 32."""
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.arange(parts, dtype=np.uint64) << np.uint64(65 - parts.bit_length())
+        for context, suffix in runs(batches):
+            run = np.sort(_joined(context, suffix))
+            run = np.concatenate([run[:MIN_COUNT], run[MIN_COUNT:][run[MIN_COUNT:] != run[:-MIN_COUNT]]])  # more copies tell nothing new
+            ends = np.append(np.searchsorted(run, starts), len(run)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(parts)), pa.ListArray.from_arrays(ends, run.astype(np.uint32).view(np.int32))], names=["part", "run"])
+
+    def counted(part: pa.Table) -> pa.Table:
+        run, n = np.unique(pc.list_flatten(part["run"]).to_numpy(), return_counts=True)
+        return pa.table({"text_key": run[n >= MIN_COUNT].view(np.uint32).astype(np.int64)})
+
+    return marks(kept(blocks.mapInArrow(dealt, "part long, run array<int>").groupBy("part").applyInArrow(counted, "text_key long"), "likely-runs"))
+
+
 def _successors(blocks: DataFrame, frequent: DataFrame, depth: int) -> DataFrame:
     """``context, suffix, n, gram``: the runs of ``depth`` + 1 words that occur at least
     ``MIN_COUNT`` times in training documents. ``frequent`` has the shorter runs that do."""
-    shared = blocks.sparkSession.sparkContext.broadcast(marks(frequent.select(F.col("gram").alias("text_key"))))
+    blocks, context = blocks.select("training", "length", "token", "word"), blocks.sparkSession.sparkContext
+    shorter = context.broadcast(marks(frequent.select(F.col("gram").alias("text_key"))))
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for row in range(len(batch)):
                 length = _flat(batch, "length", row)
                 word = _flat(batch, "word", row).view(np.uint64)
                 suffix = grams(word[_flat(batch, "token", row)], depth - 1)[-1]
-                known = _marked(shared.value, suffix)
+                known = _marked(shorter.value, suffix)
                 use = np.flatnonzero(known & np.roll(known, 1) & (_places(length) >= depth)
                                      & np.repeat(_flat(batch, "training", row), length))
-                context, suffix = suffix[use - 1], suffix[use]
-                _, first, n = np.unique(_joined(context, suffix), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(context[first].view(np.int64)), pa.array(suffix[first].view(np.int64)), pa.array(n)],
-                    names=["context", "suffix", "n"])
+                yield suffix[use - 1], suffix[use]
+
+    likely = context.broadcast(_likely(blocks, runs, 1 << max(5, blocks.count().bit_length())))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, suffix in runs(batches):
+            run = _joined(context, suffix)
+            use = np.flatnonzero(_marked(likely.value, run))
+            _, first, n = np.unique(run[use], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[use[first]].view(np.int64)), pa.array(suffix[use[first]].view(np.int64)), pa.array(n)],
+                names=["context", "suffix", "n"])
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             context, suffix = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "suffix"))
             yield batch.append_column("gram", pa.array(_joined(context, suffix).view(np.int64)))
 
-    return blocks.select("training", "length", "token", "word").mapInArrow(runs, "context long, suffix long, n long").groupBy(
+    return blocks.mapInArrow(counted, "context long, suffix long, n long").groupBy(
         "context", "suffix").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT).mapInArrow(
         named, "context long, suffix long, n long, gram long")
 
@@ -194,50 +225,56 @@ def _diverges() -> Column:
 
 
 def _wanted(blocks: DataFrame, tree: DataFrame) -> DataFrame:
-    """``block, gram`` for the parts of the tree that each block may need."""
+    """``of, gram`` for the words of each portion and the parts of the tree that it may need."""
     shared = blocks.sparkSession.sparkContext.broadcast(marks(tree.select(F.col("gram").alias("text_key"))))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portion, sent = None, np.zeros(0, np.uint64)
         for batch in batches:
-            for row in range(len(batch)):
-                own = grams(_flat(batch, "word", row).view(np.uint64)[_flat(batch, "token", row)], DEPTH)
-                place, keys = _places(_flat(batch, "length", row)), []
+            for row, of in enumerate(batch.column("portion").to_pylist()):
+                word = _flat(batch, "word", row).view(np.uint64)
+                runs, place = grams(word[_flat(batch, "token", row)], DEPTH), _places(_flat(batch, "length", row))
+                keys = [word]
                 for depth in range(1, DEPTH + 1):
-                    context = _before(own[depth - 1])
-                    use = (place >= depth) & _marked(shared.value, context)
-                    keys += [context[use], own[depth][use & _marked(shared.value, own[depth])]]
+                    use = (place >= depth) & _marked(shared.value, runs[depth])
+                    if depth == DEPTH:  # shorter runs may be contexts themselves
+                        use &= _marked(shared.value, _before(runs[depth - 1]))
+                    keys.append(runs[depth][use])
                 keys = np.unique(np.concatenate(keys))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), batch.column("block")[row].as_py())), pa.array(keys.view(np.int64))], names=["block", "gram"])
+                if of != portion:
+                    portion, sent = of, keys[:0]
+                keys = keys[~_find(sent, keys)[1]]
+                sent = np.union1d(sent, keys)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), of)), pa.array(keys.view(np.int64))], names=["of", "gram"])
 
-    return blocks.select("block", "length", "token", "word").mapInArrow(wanted, "block long, gram long")
+    return blocks.select("portion", "length", "token", "word").mapInArrow(wanted, "of long, gram long")
 
 
 def _scores(base: float):
-    def score(block: pa.Table, known: pa.Table) -> pa.Table:
-        """Scores the documents of one block with the corpus counts of its words and
+    def score(blocks: pa.Table, known: pa.Table) -> pa.Table:
+        """Scores the documents of one portion with the corpus counts of its words and
         its part of the tree."""
-        batch = block.combine_chunks().to_batches()[0]
-        length, word = _flat(batch, "length", 0).astype(np.int64), _flat(batch, "word", 0).view(np.uint64)
-        token = _flat(batch, "token", 0)
-        counted, counts = _sorted(known, "total")
+        model = [_sorted(known, value) for value in ("total", "others", "p")]
+        return pa.concat_tables(block(batch, row, *model) for batch in blocks.to_batches() for row in range(len(batch)))
+
+    def block(batch: pa.RecordBatch, row: int, counted: tuple, nodes: tuple, successors: tuple) -> pa.Table:
+        length, word = _flat(batch, "length", row).astype(np.int64), _flat(batch, "word", row).view(np.uint64)
+        token = _flat(batch, "token", row)
         total = np.zeros(len(word), np.int64)
-        at, _ = _find(word, counted)
-        total[at] = counts
+        at, found = _find(counted[0], word)
+        total[found] = counted[1][at[found]]
         own = total[token]
         p = (own + 1) / base
         runs, place = grams(word[token], DEPTH), _places(length)
-        nodes, others = _sorted(known, "others")
-        successors, listed = _sorted(known, "p")
         for depth in range(1, DEPTH + 1):
-            node, found = _find(nodes, _before(runs[depth - 1]))
+            node, found = _find(nodes[0], _before(runs[depth - 1]))
             rows = np.flatnonzero(found & (place >= depth))
-            p[rows] *= others[node[rows]]
-            after, seen = _find(successors, runs[depth][rows])
-            p[rows[seen]] = listed[after[seen]]
+            p[rows] *= nodes[1][node[rows]]
+            after, seen = _find(successors[0], runs[depth][rows])
+            p[rows[seen]] = successors[1][after[seen]]
         starts = np.cumsum(length) - length
         return pa.table({
-            "doc_id": batch.column("doc_id")[0].values, "n_tokens": length,
+            "doc_id": batch.column("doc_id")[row].values, "n_tokens": length,
             "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
             "base_score": np.add.reduceat(np.log10((own + 1) / base), starts),
             "score": np.add.reduceat(np.log10(p), starts)})
@@ -254,13 +291,14 @@ def scored(docs: DataFrame, training: Column) -> DataFrame:
     counted and scored one by one. Without training rows every word is unknown."""
     blocks = kept(docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
         _blocks, BLOCKS), "text-blocks", large_rows=True)
-    words = blocks.select("block", F.explode(F.arrays_zip("word", "n")).alias("w")).select("block", "w.word", "w.n")
+    words = blocks.select(F.explode(F.arrays_zip("word", "n")).alias("w")).select("w.word", "w.n")
     counts = kept(words.where("n > 0").groupBy("word").agg(F.sum("n").alias("total")), "word-counts")
     total, different = counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count(F.lit(1))).first()
     tree = kept(grown(blocks, counts, total, different), "tree")
-    known = words.join(counts, "word").select(F.col("block").alias("of"), F.col("word").alias("gram"), "total").unionByName(
-        _wanted(blocks, tree).join(tree, "gram").select(F.col("block").alias("of"), "gram", "others", "p"), allowMissingColumns=True)
-    return blocks.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(
+    model = counts.select(F.col("word").alias("gram"), "total").unionByName(tree, allowMissingColumns=True).groupBy("gram").agg(
+        *(F.max(c).alias(c) for c in ("total", "others", "p")))
+    known = _wanted(blocks, tree).join(model, "gram")
+    return blocks.select("portion", "doc_id", "length", "token", "word").groupBy("portion").cogroup(known.groupBy("of")).applyInArrow(
         _scores(total + different + 1), "doc_id long, n_tokens long, n_known long, base_score double, score double").withColumn(
         "train_tokens", F.lit(total).cast("long"))
 

@@ -204,6 +204,14 @@ def test_rare_word_pairs_are_learned_from_a_large_corpus(spark):
     assert len(found) == 30 and all(r.score > r.base_score + 4 for r in found)
 
 
+def test_blocks_of_a_portion_ask_once_for_each_word(spark):
+    blocks = spark.createDataFrame(
+        [(0, [2], [0, 1], [5, 9]), (0, [3], [2, 0, 1], [5, 7, 9]), (1, [1], [0], [5])],
+        "portion long, length array<int>, token array<int>, word array<long>").coalesce(1)
+    tree = spark.createDataFrame([], "gram long, others double, p double")
+    assert sorted(map(tuple, suffix_tree._wanted(blocks, tree).collect())) == [(0, 5), (0, 7), (0, 9), (1, 5)]
+
+
 def test_shards_are_even_and_keep_copies(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, f"text {i // 5}") for i in range(1003)], "doc_id long, text string")
     rows = sharding.sharded(docs).collect()
