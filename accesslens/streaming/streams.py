@@ -32,11 +32,14 @@ def log_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> Da
     return spark.readStream.schema(LOG_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def parse_stream(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX, keep: tuple = ()) -> DataFrame:
+def parse_stream(lines: DataFrame, ranges: DataFrame, prefix: str = SITE_PREFIX, keep: tuple = (), city: bool = True) -> DataFrame:
     """The access table over a stream of lines. The range table is validated
-    and sized once, then joined to every micro-batch as a static side."""
+    and sized once, then joined to every micro-batch as a static side. Without
+    ``city`` it is only validated, and the column is left out."""
     index = build_range_index(ranges)
     accepted = classify_lines(lines, prefix).where(F.col("reason").isNull())
+    if not city:
+        return accepted.select(*[c for c in ACCESS_COLUMNS if c != "city"], *keep)
     located = locate(accepted, ranges, validate=False, index=index)
     city = F.coalesce(F.col("_range_city"), F.lit("unknown")).alias("city")
     return located.select(*[city if c == "city" else F.col(c) for c in ACCESS_COLUMNS], *keep)
@@ -113,7 +116,7 @@ def start_live_video_views(lines: DataFrame, ranges: DataFrame, output: str, che
     """Running views and bytes per (day, video); late lines update their own
     day. Changed rows are published after each micro-batch."""
     trigger = trigger or {"availableNow": True}
-    videos = parse_stream(lines, ranges, prefix).where(F.col("cms_type") == F.lit(VIDEO))
+    videos = parse_stream(lines, ranges, prefix, city=False).where(F.col("cms_type") == F.lit(VIDEO))
     totals = videos.groupBy("day", "cms_id").agg(F.count(F.lit(1)).alias("times"), F.sum("traffic").alias("traffics"))
     return (
         totals.writeStream.outputMode("update").foreachBatch(_upsert_by_batch(output))

@@ -2,8 +2,12 @@
 
 import random
 
+import pytest
+
 from accesslens.operators import geo, reports
 from accesslens.operators.geo import validate_ip_ranges
+from accesslens.schema import LOG_LINES
+from accesslens.streaming import streams
 
 
 def brute_overlaps(rows):
@@ -82,3 +86,13 @@ def test_large_range_tables_are_merged_with_the_addresses(spark):
     assert small.broadcast and not large.broadcast
     assert located(large) == located(small)
     assert sum("_ip_start=None" not in r for r in located(large)) > 500
+
+
+@pytest.mark.parametrize("start", [streams.start_live_video_views])
+def test_streams_without_cities_only_validate_the_ranges(spark, scratch_dir, monkeypatch, start):
+    monkeypatch.setattr(streams, "locate", None)  # a lookup would fail
+    spark.createDataFrame([], LOG_LINES).write.parquet(scratch_dir + "/in")
+    lines, columns = streams.log_stream(spark, scratch_dir + "/in"), "ip_start long, ip_end long, city string"
+    start(lines, spark.createDataFrame([(0, 9, "A")], columns), scratch_dir + "/out", scratch_dir + "/ckpt").awaitTermination()
+    with pytest.raises(geo.InvalidRangesError):
+        start(lines, spark.createDataFrame([(0, 9, "A"), (5, 12, "B")], columns), scratch_dir + "/out", scratch_dir + "/ckpt")
