@@ -198,7 +198,7 @@ def start_windowed_video_views(lines: DataFrame, ranges: DataFrame, output: str,
     state older than that is evicted. Updated windows are published after
     each batch."""
     trigger = trigger or {"availableNow": True}
-    videos = parse_stream(lines, ranges, prefix).where(
+    videos = parse_stream(lines, ranges, prefix, city=False).where(
         (F.col("cms_type") == F.lit(VIDEO)) & is_wall_clock(F.col("time"))
     )
     timed = videos.withColumn("_event", wall_clock_instant(F.col("time"))).withWatermark("_event", lateness)

@@ -88,7 +88,7 @@ def test_large_range_tables_are_merged_with_the_addresses(spark):
     assert sum("_ip_start=None" not in r for r in located(large)) > 500
 
 
-@pytest.mark.parametrize("start", [streams.start_live_video_views])
+@pytest.mark.parametrize("start", [streams.start_live_video_views, streams.start_windowed_video_views])
 def test_streams_without_cities_only_validate_the_ranges(spark, scratch_dir, monkeypatch, start):
     monkeypatch.setattr(streams, "locate", None)  # a lookup would fail
     spark.createDataFrame([], LOG_LINES).write.parquet(scratch_dir + "/in")
