@@ -68,3 +68,23 @@ def test_course_bundles_of_any_size(spark, at_least):
     got = course_bundles(spark.createDataFrame(rows, LEARNER_REQUESTS).orderBy(F.rand(1)), percent=10, at_least=at_least)
     assert {r.videos: (r["size"], r.learners) for r in got.collect()} == expected
     assert got.count() == len(expected)
+
+
+def test_course_bundles_read_the_requests_twice_at_most(spark):
+    rows = [("video", v, 1, f"10.0.0.{i}", "t", "d") for i in range(10) for v in range(1, 4 + i % 2)]
+    rows += [("video", 1, 1, None, "t", "d"), ("video", 2, 1, None, "t", "d"), ("video", None, 1, "10.0.0.0", "t", "d"),
+             (None, 3, 1, None, "t", "d"), ("video", None, 1, "10.0.2.1", "t", "d")]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    requests = spark.createDataFrame(rows, LEARNER_REQUESTS).mapInArrow(counted, LEARNER_REQUESTS)
+    got = {r.videos: (r["size"], r.learners) for r in course_bundles(requests, percent=1, at_least=5).collect()}
+    assert got == {"1,2": (2, 11), "1,3": (2, 10), "2,3": (2, 10), "1,2,3": (3, 10), "1,4": (2, 5), "2,4": (2, 5), "3,4": (2, 5),
+                   "1,2,4": (3, 5), "1,3,4": (3, 5), "2,3,4": (3, 5), "1,2,3,4": (4, 5)}
+    assert read.value <= 2 * len(rows)
+    assert course_bundles(requests, at_least=12).isEmpty()
+    assert course_bundles(requests.limit(0)).isEmpty()
