@@ -85,3 +85,21 @@ def test_text_folder_round_trip(spark, scratch_dir):
         handle.write("\n".join(lines) + "\n")
     got = sorted((r.file_name, r.line_no, r.value) for r in read_log_text(spark, folder).collect())
     assert got == [("web000/access_2024051000.log", i + 1, v) for i, v in enumerate(lines)]
+
+
+def test_split_text_files_are_numbered_without_moving_their_lines(spark, scratch_dir):
+    # made-up log text
+    files = {f"web 0+{i}.log": [f"line {n} of {i}" if n % 7 else "" for n in range(40 * i + 1)] for i in range(4)}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for texts beyond the threshold
+        read = read_log_text(spark, scratch_dir)
+        assert "SortMergeJoin" not in read._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, read.collect())) == sorted((f, n, v) for f, lines in files.items() for n, v in enumerate(lines, 1))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
