@@ -111,6 +111,15 @@ def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bitmap[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different hashes in order. ``np.unique`` puts them in a hash table, which takes many
+    times as long as sorting and ever longer as it outgrows the processor's caches."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    new[1:] = hashes[1:] != hashes[:-1]
+    return hashes[new]
+
+
 def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(ordered):
         return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
@@ -240,11 +249,11 @@ def _wanted(blocks: DataFrame, tree: DataFrame) -> DataFrame:
                     if depth == DEPTH:  # shorter runs may be contexts themselves
                         use &= _marked(shared.value, _before(runs[depth - 1]))
                     keys.append(runs[depth][use])
-                keys = np.unique(np.concatenate(keys))
+                keys = distinct(np.concatenate(keys))
                 if of != portion:
                     portion, sent = of, keys[:0]
                 keys = keys[~_find(sent, keys)[1]]
-                sent = np.union1d(sent, keys)
+                sent = np.sort(np.concatenate([sent, keys]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), of)), pa.array(keys.view(np.int64))], names=["of", "gram"])
 
     return blocks.select("portion", "length", "token", "word").mapInArrow(wanted, "of long, gram long")
@@ -267,9 +276,12 @@ def _scores(base: float):
         p = (own + 1) / base
         runs, place = grams(word[token], DEPTH), _places(length)
         for depth in range(1, DEPTH + 1):
-            node, found = _find(nodes[0], _before(runs[depth - 1]))
-            rows = np.flatnonzero(found & (place >= depth))
-            p[rows] *= nodes[1][node[rows]]
+            if depth == 1:  # each different word is looked up once
+                node, found = (of_word[token] for of_word in _find(nodes[0], word))
+            else:
+                node, found = _find(nodes[0], runs[depth - 1])
+            rows = np.flatnonzero(found[:-1] & (place[1:] >= depth)) + 1
+            p[rows] *= nodes[1][node[rows - 1]]
             after, seen = _find(successors[0], runs[depth][rows])
             p[rows[seen]] = successors[1][after[seen]]
         starts = np.cumsum(length) - length

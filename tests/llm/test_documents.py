@@ -212,6 +212,22 @@ def test_blocks_of_a_portion_ask_once_for_each_word(spark):
     assert sorted(map(tuple, suffix_tree._wanted(blocks, tree).collect())) == [(0, 5), (0, 7), (0, 9), (1, 5)]
 
 
+def test_contexts_end_at_the_start_of_a_text():
+    import math
+
+    import numpy as np
+    import pyarrow as pa
+
+    for hashes in ([], [7], [7, 7, 7], [2**64 - 1, 0, 7, 0, 2**63]):
+        assert suffix_tree.distinct(np.array(hashes, np.uint64)).tolist() == sorted(set(hashes))
+    pair = suffix_tree._joined(*np.array([[5], [7]], np.uint64)).view(np.int64)[0]
+    known = pa.table({"gram": [5, 7, pair], "total": [9, 19, None], "others": [0.5, None, None], "p": [None, None, 0.25]})
+    blocks = pa.table({"doc_id": [[1, 2, 3]], "length": pa.array([[2, 2, 2]], pa.list_(pa.int32())), "token": [[0, 1, 1, 2, 0, 2]], "word": [[5, 7, 9]]})
+    found = suffix_tree._scores(100)(blocks, known).to_pydict()
+    assert found["n_known"] == [2, 1, 1]
+    assert found["score"] == pytest.approx([math.log10(p) for p in (0.1 * 0.25, 0.2 * 0.01, 0.1 * 0.5 * 0.01)])
+
+
 def test_shards_are_even_and_keep_copies(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, f"text {i // 5}") for i in range(1003)], "doc_id long, text string")
     rows = sharding.sharded(docs).collect()
